@@ -64,13 +64,15 @@ FARE_TICKET_COLUMNS = [
 LOAD_COLUMNS = ("source_file", "loaded_at")
 
 
-def _typed(c: str, t: str) -> Column:
+def _typed(c: str, t: str, source_type: str) -> Column:
     col = F.col(c)
+    floating = source_type in ("double", "float")
     if t == "double":
-        return nan_to_null(col.cast("double"))
-    if t in ("tinyint", "smallint", "int", "bigint"):
+        return nan_to_null(col.cast("double")) if floating else col.cast("double")
+    if t in ("tinyint", "smallint", "int", "bigint") and floating:
         # Whole numbers held as doubles; NaN has no integer value.
-        return F.when(~F.isnan(col.cast("double")), col.cast("double")).cast(t)
+        return F.when(~F.isnan(col), col).cast(t)
+    # Integer to integer casts stay exact (a 17-digit id does not survive a trip through double).
     return col.cast(t)
 
 
@@ -84,7 +86,8 @@ def project_renamed(df: DataFrame, spec: Sequence[tuple[str, str, str]],
     if domestic is not None:
         df = df.where(F.col("origin_country").isin(list(domestic))
                       & F.col("dest_country").isin(list(domestic)))
-    return df.select(*[_typed(src, t).alias(name) for name, src, t in spec])
+    types = dict(df.dtypes)
+    return df.select(*[_typed(src, t, types[src]).alias(name) for name, src, t in spec])
 
 
 def land_fare_markets(fares: DataFrame, domestic: Sequence[str] | None = None) -> DataFrame:
