@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from skyfare import constants as C
-from skyfare.plans import landing, markets, panel, quality, supporting
+from skyfare.plans import landing, markets, network, panel, quality, supporting
+from skyfare.sources import files
 from skyfare.sources.tables import read_table
 
 # Columns of the panel as most users read it (the full 34 are in panel.PANEL_COLUMNS).
@@ -321,3 +322,48 @@ def itinerary_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
                                          read_table(spark, data_dir, "fare_tickets"))
 
 
+
+
+# ---- raw files ----------------------------------------------------------------------------
+
+def raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "raw_files")
+
+
+def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return files.file_manifest(raw_files(spark, data_dir))
+
+
+def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return files.validate_payloads(raw_files(spark, data_dir))
+
+
+def changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_files(spark, data_dir)
+    return files.changed_files(raw, "sha256").unionByName(files.changed_files(raw, "size"))
+
+
+def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    return files.archive_members(raw_files(spark, data_dir))
+
+
+def archive_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return files.archive_headers(files.describe_archives(raw_files(spark, data_dir)))
+
+
+def land_aircraft_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return files.aircraft_type_lookup(files.accepted_payloads(raw_files(spark, data_dir)))
+
+
+def land_delineation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return files.delineation_table(raw_files(spark, data_dir))
+
+
+# ---- route network ------------------------------------------------------------------------
+
+def airport_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.airport_network_components(read_table(spark, data_dir, "segment_traffic"))
+
+
+def airport_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.airport_centrality(read_table(spark, data_dir, "segment_traffic"))
