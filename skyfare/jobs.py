@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from skyfare import constants as C
-from skyfare.plans import landing, markets, network, panel, quality, supporting
+from skyfare.plans import demand, landing, markets, network, panel, quality, supporting
 from skyfare.sources import files
 from skyfare.sources.tables import read_table
 
@@ -367,3 +367,15 @@ def airport_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.airport_centrality(read_table(spark, data_dir, "segment_traffic"))
+
+
+def land_code_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return supporting.code_lookups(read_table(spark, data_dir, "segment_traffic"),
+                                   read_table(spark, data_dir, "market_traffic"),
+                                   fares(spark, data_dir))
+
+
+# ---- demand -------------------------------------------------------------------------------
+
+def logit_demand_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.logit_demand_fit(full_panel(spark, data_dir))

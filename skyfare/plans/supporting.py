@@ -155,3 +155,38 @@ def carrier_costs(costs: DataFrame) -> DataFrame:
             .withColumn("fuel_cost_per_asm", safe_ratio("fuel_cost", asm))
             .withColumn("cost_per_asm", safe_ratio("cost_total", asm))
             .withColumn("fuel_gal_per_asm", safe_ratio("fuel_qty_gallons", asm)))
+
+
+def _most_common(pairs: DataFrame) -> DataFrame:
+    """Per (lookup, code): the description seen on most rows, ties to the smaller text."""
+    counted = pairs.groupBy("lookup", "code", "description").agg(F.count(F.lit(1)).alias("_n"))
+    best = F.min(F.struct((-F.col("_n")).alias("_neg"), F.col("description").alias("_d")))
+    return counted.groupBy("lookup", "code").agg(best["_d"].alias("description"),
+                                                 F.sum("_n").alias("n_rows"))
+
+
+def code_lookups(segments: DataFrame, market_traffic: DataFrame, fares: DataFrame) -> DataFrame:
+    """Airport, city-market, carrier and state code lookups as one long table.
+
+    Built from the codes and names the traffic and fare tables carry:
+    ``airport`` maps airport ids to codes, ``city_market`` city-market ids to
+    city names, ``carrier`` carrier codes to names and ``state_fips`` state
+    abbreviations to FIPS codes. A code seen with several descriptions keeps
+    the most frequent one. All aggregation is map-side combined; no table is
+    collected.
+    """
+    def pairs(df: DataFrame, lookup: str, code: str, desc: str) -> DataFrame:
+        return (df.select(F.lit(lookup).alias("lookup"), F.col(code).cast("string").alias("code"),
+                          F.col(desc).cast("string").alias("description"))
+                .where(F.col("code").isNotNull() & F.col("description").isNotNull()))
+
+    parts = []
+    for side in ("origin", "dest"):
+        for t in (segments, market_traffic):
+            parts += [pairs(t, "airport", f"{side}_airport_id", side),
+                      pairs(t, "city_market", f"{side}_city_market_id", f"{side}_city_name")]
+        parts += [pairs(fares, "airport", f"{side}_airport_id", side),
+                  pairs(fares, "state_fips", f"{side}_state_abr", f"{side}_state_fips")]
+    for t in (segments, market_traffic):
+        parts.append(pairs(t, "carrier", "unique_carrier", "unique_carrier_name"))
+    return _most_common(reduce(DataFrame.unionByName, parts))
