@@ -1,24 +1,16 @@
-"""Exact weighted lower median per group, safe for very large groups.
+"""Exact weighted lower median per group.
 
 The lower weighted median of a group is the smallest value ``v`` whose
 cumulative weight (all rows with value <= v) reaches half the group's weight.
 It is always an observed value: values 100, 200, 300 with weights 1, 1, 2
 give 200 (an interpolating percentile would give 250).
 
-A running sum needs the group's values in order, and a plain window over the
-group would put a whole hot group (one busy market can hold a tenth of all
-fare records) into a single task. Instead the work runs in two bounded steps:
-
-1. Weights are summed per (group, value) and per (group, bucket), where
-   ``bucket = floor(value / width)``; both aggregations combine map-side.
-   A running sum over buckets finds the one bucket where the cumulative
-   weight crosses half. A window here sees at most ``range / width`` rows
-   per group, however many records the group has.
-2. Only the distinct values inside that crossing bucket are ranked, starting
-   from the weight of all lower buckets.
-
-Both windows therefore hold a bounded number of rows per group, and the
-result is exact.
+The rows are first summed per (group, value), an aggregation that combines
+map-side, so many records at one price cost one row. A running sum then
+orders each group's distinct values. A window partition therefore holds one
+row per distinct value of its group, not one per record: for fares, which
+the cleaning rule bounds to [20, 5000] dollars, that is at most about half a
+million rows at cent resolution however many tickets the group sells.
 """
 
 from __future__ import annotations
@@ -30,38 +22,22 @@ from pyspark.sql import functions as F
 
 
 def weighted_lower_median(df: DataFrame, keys: Sequence[str], value: str, weight: str,
-                          out: str = "wtd_median", bucket_width: float = 1.0) -> DataFrame:
+                          out: str = "wtd_median") -> DataFrame:
     """One row per group of ``keys`` with the lower weighted median of ``value`` as ``out``.
 
-    Rows with a NULL value or weight are ignored. Group keys must be non-NULL.
-    Weights should be non-negative; with integral weights the result is exact.
+    Rows with a NULL or NaN value or a NULL weight are ignored. A group whose
+    weights sum to 0 gets its smallest value. The result is hash-partitioned
+    by ``keys``, so a join on ``keys`` with another aggregation by ``keys``
+    needs no further shuffle.
     """
     keys = list(keys)
     rows = df.where(F.col(value).isNotNull() & F.col(weight).isNotNull() & ~F.isnan(value))
-    # Step 0: total weight per distinct value (partial aggregation before the shuffle).
-    per_value = (rows.groupBy(*keys, value)
-                 .agg(F.sum(F.col(weight).cast("double")).alias("_w"))
-                 .withColumn("_b", F.floor(F.col(value) / F.lit(bucket_width))))
-    # Step 1: bucket totals, a running sum over a bounded number of buckets per group.
-    per_bucket = per_value.groupBy(*keys, "_b").agg(F.sum("_w").alias("_bw"))
+    per_value = rows.groupBy(*keys, value).agg(F.sum(F.col(weight).cast("double")).alias("_w"))
     by_group = Window.partitionBy(*keys)
-    running = by_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    crossing = (per_bucket
-                .withColumn("_cum", F.sum("_bw").over(running))
-                .withColumn("_tot", F.sum("_bw").over(by_group))
-                .where((F.col("_cum") * 2 >= F.col("_tot"))
-                       & ((F.col("_cum") - F.col("_bw")) * 2 < F.col("_tot")))
-                .select(*keys, "_b", (F.col("_cum") - F.col("_bw")).alias("_before"), "_tot"))
-    # A group whose total weight is zero crosses at its first bucket.
-    zero_groups = (per_bucket.groupBy(*keys).agg(F.sum("_bw").alias("_tot"), F.min("_b").alias("_b"))
-                   .where(F.col("_tot") <= 0)
-                   .select(*keys, "_b", F.lit(0.0).alias("_before"), "_tot"))
-    crossing = crossing.unionByName(zero_groups)
-    # Step 2: rank only the distinct values inside the crossing bucket.
-    in_bucket = per_value.join(crossing, on=[*keys, "_b"], how="inner")
-    running_v = by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (in_bucket
-            .withColumn("_cum", F.col("_before") + F.sum("_w").over(running_v))
+    running = by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (per_value
+            .withColumn("_cum", F.sum("_w").over(running))
+            .withColumn("_tot", F.sum("_w").over(by_group))
             .where(F.col("_cum") * 2 >= F.col("_tot"))
             .groupBy(*keys)
             .agg(F.min(value).alias(out)))

@@ -42,12 +42,11 @@ def test_weighted_median_skips_null_and_nan(spark):
 @given(st.lists(st.tuples(st.sampled_from(["x", "y", "z"]),
                           st.floats(min_value=-50, max_value=5000, allow_nan=False).map(lambda v: round(v, 2)),
                           st.integers(min_value=1, max_value=9)),
-                min_size=1, max_size=40),
-       st.sampled_from([0.5, 1.0, 37.0]))
-def test_weighted_median_matches_brute_force(spark, rows, width):
+                min_size=1, max_size=40))
+def test_weighted_median_matches_brute_force(spark, rows):
     df = spark.createDataFrame([(k, float(v), float(w)) for k, v, w in rows], "k string, v double, w double")
     got = {r["k"]: r["wtd_median"]
-           for r in weighted_lower_median(df, ["k"], "v", "w", bucket_width=width).collect()}
+           for r in weighted_lower_median(df, ["k"], "v", "w").collect()}
     want = {}
     for k in {r[0] for r in rows}:
         want[k] = brute_lower_median([(float(v), float(w)) for kk, v, w in rows if kk == k])
