@@ -34,27 +34,37 @@ def written_periods(spark: SparkSession, path: str, keys: Sequence[str]) -> Data
 
 
 def write_periods(df: DataFrame, path: str, keys: Sequence[str], force: bool = False,
-                  compression: str = "snappy") -> DataFrame:
-    """Write ``df`` partitioned by ``keys``; returns the rows that were (to be) written.
+                  compression: str = "snappy") -> list[tuple]:
+    """Write ``df`` partitioned by ``keys``; returns the periods written.
 
     Without ``force``, periods that already have output are skipped, so a
     repeated run writes nothing. With ``force``, the periods present in ``df``
-    are replaced wholly; other periods stay. The set of written periods has one
-    row per period and is broadcast into the anti-join.
+    are replaced wholly; other periods stay. The list of periods (one entry
+    per quarter or year, so small by construction) is decided before the
+    write and becomes a plain filter on the period columns.
     """
     spark = df.sparkSession
     keys = list(keys)
-    todo = df
+    present = df.select(*keys).distinct()
     if not force:
         done = written_periods(spark, path, keys)
         if done is not None:
-            todo = df.join(F.broadcast(done), keys, "left_anti")
-    (todo.write.mode("overwrite")
+            present = present.join(F.broadcast(done), keys, "left_anti")
+    periods = sorted((tuple(r) for r in present.collect()), key=lambda t: tuple(map(str, t)))
+    if not periods:
+        return []
+    cond = F.lit(False)
+    for values in periods:
+        match = F.lit(True)
+        for k, v in zip(keys, values):
+            match = match & (F.col(k).isNull() if v is None else (F.col(k) == F.lit(v)))
+        cond = cond | match
+    (df.where(cond).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("compression", compression)
      .partitionBy(*keys)
      .parquet(path))
-    return todo
+    return periods
 
 
 def write_table(df: DataFrame, path: str, force: bool = False,

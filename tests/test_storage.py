@@ -7,10 +7,10 @@ from skyfare.plans.storage import write_periods, write_table
 def test_skip_then_force(spark, tmp_path):
     path = str(tmp_path / "landed")
     a = spark.createDataFrame([(2018, 1, 1), (2018, 2, 2)], "Year smallint, Quarter tinyint, v int")
-    assert write_periods(a, path, ["Year", "Quarter"]).count() == 2
+    assert write_periods(a, path, ["Year", "Quarter"]) == [(2018, 1), (2018, 2)]
     b = spark.createDataFrame([(2018, 2, 20), (2019, 1, 3)], "Year smallint, Quarter tinyint, v int")
-    assert write_periods(b, path, ["Year", "Quarter"]).count() == 1
-    assert write_periods(b, path, ["Year", "Quarter"]).count() == 0
+    assert write_periods(b, path, ["Year", "Quarter"]) == [(2019, 1)]
+    assert write_periods(b, path, ["Year", "Quarter"]) == []
     got = sorted(tuple(r) for r in spark.read.parquet(path).select("Year", "Quarter", "v").collect())
     assert got == [(2018, 1, 1), (2018, 2, 2), (2019, 1, 3)]
     write_periods(b, path, ["Year", "Quarter"], force=True)
@@ -31,3 +31,20 @@ def test_write_table_once(spark, tmp_path):
     assert write_table(df, path) is False
     assert write_table(spark.range(5), path, force=True) is True
     assert spark.read.parquet(path).count() == 5
+
+
+def test_landing_and_panel_outputs_rerun_write_nothing(spark, sf001, tmp_path):
+    from skyfare.plans import outputs
+    out = str(tmp_path / "out")
+    first = outputs.land_all(spark, sf001, out)
+    assert first.where("output = 'fare_markets'").count() >= 16
+    assert outputs.land_all(spark, sf001, out).count() == 0
+    landed = spark.read.parquet(f"{out}/fare_markets")
+    assert landed.count() == spark.read.parquet(f"{sf001}/fare_markets.parquet").count()
+    built = outputs.build_panel(spark, sf001, out)
+    assert built.where("output = 'products'").count() >= 16
+    assert outputs.build_panel(spark, sf001, out).count() == 0
+    from skyfare import jobs
+    assert spark.read.parquet(f"{out}/panel").count() == jobs.products(spark, sf001).count()
+    counts = {r["reason"]: r["n_rows"] for r in outputs.validate_and_split(spark, sf001, out).collect()}
+    assert sum(counts.values()) == landed.count()
