@@ -27,3 +27,24 @@ def pivot_mean(df: DataFrame, index: Sequence[str], names: str, values: str,
     listed column exist even when a name is absent.
     """
     return df.where(F.col(names).isin(list(keep))).groupBy(*index).pivot(names, list(keep)).avg(values)
+
+
+def normalize_name(name: str, style: str = "upper") -> str:
+    """One header name in one of four styles.
+
+    ``upper``: upper case; ``strip``: also trimmed; ``underscore``: also spaces
+    to ``_``; ``symbols``: also ``/`` and ``-`` to ``_``.
+    """
+    out = name.upper()
+    if style in ("strip", "underscore", "symbols"):
+        out = out.strip()
+    if style in ("underscore", "symbols"):
+        out = out.replace(" ", "_")
+    if style == "symbols":
+        out = out.replace("/", "_").replace("-", "_")
+    return out
+
+
+def normalize_columns(df: DataFrame, style: str = "upper") -> DataFrame:
+    """Rename every column to its normalized form (see ``normalize_name``)."""
+    return df.select(*[F.col(f"`{c}`").alias(normalize_name(c, style)) for c in df.columns])

@@ -252,3 +252,14 @@ def unwritten_periods(landed: DataFrame, written: DataFrame,
     construction (one row per quarter) and broadcast.
     """
     return landed.join(F.broadcast(written.select(*keys).distinct()), list(keys), "left_anti")
+
+
+def narrow_integer_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Cast each integer column to the narrowest type holding all its values.
+
+    The widths are decided over the whole table in one aggregation; only one
+    row per column (name, type) comes back to the driver.
+    """
+    widths = {r["column_name"]: r["narrow_type"] for r in column_widths(df, columns).collect()}
+    return df.select(*[F.col(c).cast(widths[c]).alias(c) if widths.get(c) else F.col(c)
+                       for c in df.columns])

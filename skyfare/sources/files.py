@@ -177,18 +177,30 @@ def archive_lines(raw: DataFrame) -> DataFrame:
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "-", "(X)")
 
 
-def bind_by_header(lines: DataFrame, columns: list[str], sep: str = ",") -> DataFrame:
+def header_separator(header: Column, candidates: tuple[str, ...] = (",", "\t")) -> Column:
+    """The first candidate delimiter that splits ``header`` into more than one field."""
+    out = F.lit(candidates[0])
+    for sep in reversed(candidates):
+        out = F.when(F.size(F.split(header, re.escape(sep))) > 1, F.lit(re.escape(sep))).otherwise(out)
+    return out
+
+
+def bind_by_header(lines: DataFrame, columns: list[str], sep: str | None = None) -> DataFrame:
     """Delimited lines -> one text column per requested name, bound by each file's header.
 
     Every file is split by its own first line, so files whose columns come in
-    another order still land each value under its name. A name a file lacks is
-    NULL there; missing-value tokens become NULL.
+    another order still land each value under its name. ``sep=None`` picks,
+    per file, the first of comma and tab that splits its header. A name a file
+    lacks is NULL there; missing-value tokens become NULL.
     """
     keys = ["path"]
-    split = F.split(F.col("line"), re.escape(sep))
-    heads = (lines.where(F.col("line_no") == 1)
-             .select(*keys, F.transform(split, lambda x: F.upper(F.trim(x))).alias("_h")))
+    heads = lines.where(F.col("line_no") == 1).select(*keys, F.col("line").alias("_header"))
+    heads = heads.withColumn("_sep", header_separator(F.col("_header")) if sep is None
+                             else F.lit(re.escape(sep)))
+    heads = heads.select(*keys, "_sep", F.transform(F.split("_header", F.col("_sep")),
+                                                    lambda x: F.upper(F.trim(x))).alias("_h"))
     body = lines.where(F.col("line_no") > 1).join(heads, keys)
+    split = F.split(F.col("line"), F.col("_sep"))
     out = [F.col("path"), F.col("line_no")]
     for name in columns:
         pos = F.array_position(F.col("_h"), name.upper())
@@ -292,21 +304,33 @@ def workbook_rows(raw: DataFrame, fragment: str = "") -> DataFrame:
     return books.select("path", "content").mapInPandas(_sheet_batches, SHEET_SCHEMA)
 
 
-def delineation_table(raw: DataFrame) -> DataFrame:
-    """Metro-to-county delineation rows from the workbooks, newest release first.
+def drop_footnotes(df: DataFrame, first: Column) -> DataFrame:
+    """Drop rows whose first cell is NULL or starts with ``Source`` or ``Notes`` (case-sensitive)."""
+    return df.where(first.isNotNull() & ~first.startswith("Source") & ~first.startswith("Notes"))
+
+
+def delineation_table(raw: DataFrame, header_row: int = 3) -> DataFrame:
+    """Metro-to-county delineation rows of the newest readable release, all text.
 
-    The release year is the first four-digit run of the file name. The header
-    is the first row whose first cell is ``CBSA Code``; rows after it whose
-    first cell is not a code (footnotes, blank lines) are dropped. Workbooks
-    that cannot be read are reported with their error and no rows.
+    The release year is the first four-digit run of the file name; of the
+    workbooks that can be read, only the newest release is kept. The header is
+    the ``header_row``-th row of the first sheet; each later row becomes a map
+    from header name to cell text, footnote rows dropped. Workbooks that cannot
+    be read are reported with their error and no rows.
     """
     rows = workbook_rows(raw, "delineation").withColumn(
         "release", F.regexp_extract("path", r"(\d{4})", 1).try_cast("int"))
-    header_at = (rows.where(F.lower(F.trim(F.get("cells", 0))) == "cbsa code")
-                 .groupBy("path").agg(F.min("row_no").alias("_h")))
-    body = (rows.join(header_at, "path", "left")
-            .where(F.col("error").isNotNull()
-                   | ((F.col("row_no") > F.col("_h")) & F.trim(F.get("cells", 0)).rlike(r"^\d{5}$"))))
-    return (body.select("path", "release", "row_no", F.get("cells", 0).alias("cbsa_code"),
-                        F.get("cells", 3).alias("cbsa_title"), "cells", "error")
-            .orderBy(F.desc("release"), "path", "row_no"))
+    readable = rows.where(F.col("error").isNull())
+    newest = readable.agg(F.max("release")).scalar()
+    heads = (readable.where(F.col("row_no") == header_row)
+             .select("path", F.transform("cells", lambda c: F.trim(c)).alias("_h")))
+    body = (readable.where((F.col("release") == newest) & (F.col("row_no") > header_row))
+            .join(heads, "path"))
+    n = F.least(F.size("_h"), F.size("cells"))
+    fields = F.map_from_arrays(F.slice("_h", 1, n), F.slice("cells", 1, n))
+    kept = drop_footnotes(body, F.get("cells", 0)).select(
+        "path", "release", "row_no", fields.alias("fields"), F.lit(None).cast("string").alias("error"))
+    failed = (rows.where(F.col("error").isNotNull())
+              .select("path", "release", "row_no", F.lit(None).cast("map<string,string>").alias("fields"),
+                      "error"))
+    return kept.unionByName(failed)

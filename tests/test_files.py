@@ -87,3 +87,11 @@ def test_aircraft_lookup_comma_or_tab(spark):
     raw = spark.createDataFrame(rows, "path string, content binary")
     got = sorted((r["code"], r["description"]) for r in files.aircraft_type_lookup(raw).collect())
     assert got == [(612, "Narrowbody A"), (700, "Regional jet, long")]
+
+
+def test_bind_by_header_picks_the_delimiter(spark):
+    rows = [("t.zip", zip_bytes([("t.csv", "YEAR\tDEST\n2021\tSEA\n")]))]
+    raw = spark.createDataFrame(rows, "path string, content binary")
+    got = [tuple(r) for r in files.bind_by_header(files.archive_lines(raw), ["DEST", "YEAR"])
+           .select("DEST", "YEAR").collect()]
+    assert got == [("SEA", "2021")]

@@ -81,3 +81,16 @@ def test_number_parsing_rejects_text_spark_would_accept(spark):
     out = df.select(parse_number("t").alias("n"), parse_integer("t").alias("i")).collect()
     assert [r["n"] for r in out] == [1.0, 12.0, 7.0, None, None, None, None, None, None, None, 3.5, 1000.0]
     assert [r["i"] for r in out] == [1, 12, 7, None, None, None, None, None, None, None, None, 1000]
+
+
+def test_normalize_columns_styles(spark):
+    from skyfare.operators.reshape import normalize_columns
+    df = spark.createDataFrame([(1, 2)], "`Unique Carrier` int, `a/b-c ` int")
+    assert normalize_columns(df, "symbols").columns == ["UNIQUE_CARRIER", "A_B_C"]
+    assert normalize_columns(df, "upper").columns == ["UNIQUE CARRIER", "A/B-C "]
+
+
+def test_narrow_integer_columns(spark):
+    from skyfare.plans.landing import narrow_integer_columns
+    df = spark.createDataFrame([(1, 300, 70000, None)], "a bigint, b bigint, c bigint, d bigint")
+    assert [t for _, t in narrow_integer_columns(df).dtypes] == ["tinyint", "smallint", "int", "bigint"]
