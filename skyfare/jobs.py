@@ -379,3 +379,11 @@ def land_code_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logit_demand_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.logit_demand_fit(full_panel(spark, data_dir))
+
+
+def fare_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return markets.fare_dispersion(keyed(spark, data_dir))
+
+
+def airport_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return markets.airport_concentration(keyed(spark, data_dir, ("origin",)))

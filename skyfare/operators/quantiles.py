@@ -41,3 +41,36 @@ def weighted_lower_median(df: DataFrame, keys: Sequence[str], value: str, weight
             .where(F.col("_cum") * 2 >= F.col("_tot"))
             .groupBy(*keys)
             .agg(F.min(value).alias(out)))
+
+
+def weighted_distribution(df: DataFrame, keys: Sequence[str], value: str, weight: str,
+                          probs: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
+    """Lower weighted quantiles and the weighted Gini coefficient per group, in one window pass.
+
+    Quantile ``p`` is the smallest value whose cumulative weight reaches
+    ``p`` of the group's weight (``p = 0.5`` is ``weighted_lower_median``).
+    The Gini coefficient is the weighted mean absolute difference between two
+    draws divided by twice the weighted mean; over values sorted ascending it
+    equals ``sum_i w_i (x_i W_<i - S_<i)`` scaled by ``2 / (W^2 mean)``, where
+    ``W_<i`` and ``S_<i`` are the weight and weighted sum of smaller values.
+    Columns: ``q<100p>`` per probability (``q25``, ``q50``, ...), ``gini``.
+    """
+    keys = list(keys)
+    rows = df.where(F.col(value).isNotNull() & F.col(weight).isNotNull() & ~F.isnan(value))
+    per_value = rows.groupBy(*keys, value).agg(F.sum(F.col(weight).cast("double")).alias("_w"))
+    by_group = Window.partitionBy(*keys)
+    upto = by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    v = F.col(value)
+    ranked = (per_value
+              .withColumn("_cum", F.sum("_w").over(upto))
+              .withColumn("_cum_s", F.sum(F.col("_w") * v).over(upto))
+              .withColumn("_tot", F.sum("_w").over(by_group)))
+    before_w = F.col("_cum") - F.col("_w")
+    before_s = F.col("_cum_s") - F.col("_w") * v
+    aggs = [F.min(F.when(F.col("_cum") >= F.lit(p) * F.col("_tot"), v)).alias(f"q{round(p * 100):d}")
+            for p in probs]
+    aggs += [F.sum(F.col("_w") * (v * before_w - before_s)).alias("_pair"),
+             F.sum(F.col("_w") * v).alias("_s"), F.first("_tot").alias("_tot")]
+    out = ranked.groupBy(*keys).agg(*aggs)
+    gini = F.try_divide(F.lit(2.0) * F.col("_pair"), F.col("_tot") * F.col("_s"))
+    return out.select(*keys, *[f"q{round(p * 100):d}" for p in probs], gini.alias("gini"))

@@ -329,3 +329,36 @@ def approx_distinct_itineraries(fares: DataFrame, rsd: float = 0.01) -> DataFram
             .groupBy(F.col("operating_carrier").alias("op_carrier"),
                      F.col("year").cast("smallint").alias("year"))
             .agg(F.approx_count_distinct("itin_id", rsd).cast("double").alias("n_itineraries")))
+
+
+def fare_dispersion(keyed: DataFrame) -> DataFrame:
+    """Passenger-weighted fare quartiles, interquartile ratio and Gini coefficient per product.
+
+    Fare dispersion within a carrier's product is a standard measure of price
+    discrimination; it is computed exactly in the same bounded window as the
+    weighted median (one row per distinct fare of a product).
+    """
+    from skyfare.operators.quantiles import weighted_distribution
+    d = weighted_distribution(keyed, PRODUCT_ID, "fare", "passengers", (0.25, 0.5, 0.75))
+    return d.select(*PRODUCT_ID, F.col("q25").alias("p25_fare"), F.col("q50").alias("wtd_median_fare"),
+                    F.col("q75").alias("p75_fare"),
+                    safe_ratio("q75", "q25").alias("p75_p25_ratio"), F.col("gini").alias("fare_gini"))
+
+
+def airport_concentration(keyed: DataFrame) -> DataFrame:
+    """Per origin airport and year: carriers, passengers, HHI of carrier shares and the leader.
+
+    Shows how dominant the leading carrier is at each airport (hub dominance),
+    from the clean fare records.
+    """
+    per = (keyed.groupBy("year", "origin", "op_carrier").agg(F.sum("passengers").alias("pax")))
+    by_airport = Window.partitionBy("year", "origin")
+    shares = (per.withColumn("total_pax", F.sum("pax").over(by_airport))
+              .withColumn("share", F.col("pax") / F.col("total_pax")))
+    return (shares.groupBy("year", "origin")
+            .agg(F.count(F.lit(1)).cast("int").alias("n_carriers"), F.first("total_pax").alias("total_pax"),
+                 (F.sum(F.col("share") * F.col("share")) * F.lit(10000.0)).alias("hhi"),
+                 F.min(F.struct((-F.col("pax")).alias("_n"), F.col("op_carrier").alias("_c")))["_c"]
+                 .alias("top_carrier"),
+                 F.max("share").alias("top_share"))
+            .withColumnRenamed("origin", "airport"))
