@@ -87,8 +87,10 @@ def quarterly_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    prods = panel.require_rows(products(spark, data_dir), "fare products")
-    return panel.analysis_panel(prods, capacity(spark, data_dir), fuel(spark, data_dir))
+    # Products are empty exactly when no fare record passes the cleaning rule; probing the
+    # filtered scan for one row stops at the first match instead of aggregating everything.
+    panel.require_rows(keyed(spark, data_dir), "fare products")
+    return panel.analysis_panel(products(spark, data_dir), capacity(spark, data_dir), fuel(spark, data_dir))
 
 
 def analysis_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +99,8 @@ def analysis_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysis_panel_with_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     extra = ("origin", "dest")
-    prods = panel.require_rows(panel.fare_products(fares(spark, data_dir), extra), "fare products")
+    panel.require_rows(keyed(spark, data_dir), "fare products")
+    prods = panel.fare_products(fares(spark, data_dir), extra)
     out = panel.analysis_panel(prods, capacity(spark, data_dir), fuel(spark, data_dir),
                                hubs=panel.hub_table(spark), extra_keys=extra)
     return out.select(*HUB_PANEL_VIEW)

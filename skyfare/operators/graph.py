@@ -1,9 +1,15 @@
 """Route-network measures computed as iterative joins and aggregations.
 
-Both algorithms keep one row per (year, airport) and one per (year, edge),
-run every year of the network in the same jobs, and cut the lineage after
-each round by checkpointing to the session's shared checkpoint folder, so a
-lost executor recomputes at most one round.
+Both algorithms keep one row per (year, airport) and one per (year, edge) and
+run every year of the network in the same jobs. Each round reads the previous
+round's result several times, so without a cut the plan would grow
+geometrically. Every round is therefore written as a Parquet table under the
+session's shared checkpoint folder and read back: the next round starts from
+a plain scan, with no lineage, statistics or constraints of earlier rounds
+(a checkpointed Dataset keeps its origin plan's constraints, which grow round
+after round). The round's result carries each node's previous value, so the
+convergence test is a cheap scan, and a lost executor recomputes at most one
+round. Round tables are removed once the next round has been written.
 """
 
 from __future__ import annotations
@@ -11,12 +17,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyfare.session import checkpoint_root
+from skyfare.session import scratch_path
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+class _Rounds:
+    """Round tables of one run under the shared checkpoint folder; each is written once."""
+
+    def __init__(self, spark, name: str):
+        self.spark = spark
+        self.base = scratch_path(spark, name)
+        self.made: list[str] = []
+        self.count = 0
+
+    def cut(self, df: DataFrame) -> DataFrame:
+        path = f"{self.base}/t{self.count:04d}"
+        self.count += 1
+        df.write.mode("errorifexists").parquet(path)
+        self.made.append(path)
+        return self.spark.read.parquet(path)
+
+    def drop_before(self, keep: int) -> None:
+        """Remove this run's round tables except the newest ``keep`` ones."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        old, self.made = self.made[:-keep], self.made[-keep:]
+        for path in old:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
 
 
 def connected_components(edges: DataFrame, group: str = "year", src: str = "src", dst: str = "dst",
@@ -31,18 +58,25 @@ def connected_components(edges: DataFrame, group: str = "year", src: str = "src"
     """
     e = edges.select(F.col(group).alias("g"), F.col(src).alias("a"), F.col(dst).alias("b"))
     e = e.where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    fixed = _Rounds(edges.sparkSession, "components-input")
+    rounds = _Rounds(edges.sparkSession, "components-rounds")
     both = e.unionByName(e.select("g", F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = _cut(both)
-    labels = _cut(both.select("g", F.col("a").alias("node")).distinct()
-                  .withColumn("label", F.col("node")))
+    both = fixed.cut(both)
+    labels = rounds.cut(both.select("g", F.col("a").alias("node")).distinct()
+                        .withColumn("label", F.col("node")))
+    # Each node also offers its label to itself, so a round reads the labels once
+    # and the self-offer carries the node's previous label along.
+    edges_self = fixed.cut(both.unionByName(labels.select("g", F.col("node").alias("a"),
+                                                          F.col("node").alias("b"))))
     for _ in range(max_rounds):
-        offers = (both.join(labels.select("g", F.col("node").alias("a"), "label"), ["g", "a"])
-                  .select("g", F.col("b").alias("node"), "label"))
-        new = (labels.unionByName(offers).groupBy("g", "node").agg(F.min("label").alias("label")))
-        new = _cut(new)
-        changed = (new.join(labels.select("g", "node", F.col("label").alias("_old")), ["g", "node"])
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = new
+        offers = (edges_self.join(labels.select("g", F.col("node").alias("a"), "label"), ["g", "a"])
+                  .select("g", F.col("b").alias("node"), "label",
+                          F.when(F.col("a") == F.col("b"), F.col("label")).alias("_old")))
+        new = rounds.cut(offers.groupBy("g", "node")
+                         .agg(F.min("label").alias("label"), F.max("_old").alias("_old")))
+        rounds.drop_before(keep=1)
+        changed = new.where(F.col("label") != F.col("_old")).limit(1).count()
+        labels = new.drop("_old")
         if changed == 0:
             break
     sizes = labels.groupBy("g", "label").agg(F.count(F.lit(1)).alias("n_nodes"))
@@ -65,32 +99,35 @@ def pagerank(edges: DataFrame, group: str = "year", src: str = "src", dst: str =
     e = (edges.select(F.col(group).alias("g"), F.col(src).alias("a"), F.col(dst).alias("b"),
                       F.col(weight).cast("double").alias("w"))
          .where(F.col("w") > 0))
+    fixed = _Rounds(edges.sparkSession, "pagerank-input")
+    rounds = _Rounds(edges.sparkSession, "pagerank-rounds")
     out_w = e.groupBy("g", "a").agg(F.sum("w").alias("_out"))
-    probs = _cut(e.join(out_w, ["g", "a"]).select("g", "a", "b", (F.col("w") / F.col("_out")).alias("p")))
+    probs = fixed.cut(e.join(out_w, ["g", "a"]).select("g", "a", "b", (F.col("w") / F.col("_out")).alias("p")))
     nodes = (e.select("g", F.col("a").alias("node")).unionByName(e.select("g", F.col("b").alias("node")))
              .distinct())
     has_out = out_w.select("g", F.col("a").alias("node"), F.lit(False).alias("_dangling"))
     nodes = (nodes.join(has_out, ["g", "node"], "left")
              .select("g", "node", F.coalesce("_dangling", F.lit(True)).alias("dangling")))
     sizes = nodes.groupBy("g").agg(F.count(F.lit(1)).cast("double").alias("n"))
-    nodes = _cut(nodes.join(sizes, "g"))
-    ranks = _cut(nodes.select("g", "node", (F.lit(1.0) / F.col("n")).alias("rank")))
+    nodes = fixed.cut(nodes.join(sizes, "g"))
+    ranks = rounds.cut(nodes.select("g", "node", (F.lit(1.0) / F.col("n")).alias("rank")))
     for _ in range(max_rounds):
         sent = (probs.join(ranks.select("g", F.col("node").alias("a"), "rank"), ["g", "a"])
                 .groupBy("g", F.col("b").alias("node")).agg(F.sum(F.col("p") * F.col("rank")).alias("_in")))
         spread = (ranks.join(nodes.where("dangling").select("g", "node"), ["g", "node"])
                   .groupBy("g").agg(F.sum("rank").alias("_dang")))
         new = (nodes.join(sent, ["g", "node"], "left").join(spread, "g", "left")
+               .join(ranks.select("g", "node", F.col("rank").alias("_old")), ["g", "node"])
                .select("g", "node",
                        ((F.lit(1.0 - damping) / F.col("n"))
                         + F.lit(damping) * (F.coalesce("_in", F.lit(0.0))
                                             + F.coalesce("_dang", F.lit(0.0)) / F.col("n")))
-                       .alias("rank")))
-        new = _cut(new)
-        moved = (new.join(ranks.select("g", "node", F.col("rank").alias("_old")), ["g", "node"])
-                 .where(F.abs(F.col("rank") - F.col("_old")) > F.lit(tol) * F.col("_old"))
+                       .alias("rank"), "_old"))
+        new = rounds.cut(new)
+        rounds.drop_before(keep=1)
+        moved = (new.where(F.abs(F.col("rank") - F.col("_old")) > F.lit(tol) * F.col("_old"))
                  .limit(1).count())
-        ranks = new
+        ranks = new.drop("_old")
         if moved == 0:
             break
     return ranks.select(F.col("g").alias(group), "node", "rank")

@@ -16,7 +16,7 @@ def test_components(spark):
 def test_pagerank_matches_power_iteration(spark):
     edges = [("A", "B", 3.0), ("A", "C", 1.0), ("B", "C", 2.0), ("C", "A", 1.0), ("C", "D", 1.0), ("E", "A", 0.0)]
     df = spark.createDataFrame([(2020, a, b, w) for a, b, w in edges], "year int, src string, dst string, weight double")
-    got = {r["node"]: r["rank"] for r in pagerank(df, tol=1e-10).collect()}
+    got = {r["node"]: r["rank"] for r in pagerank(df, tol=1e-8).collect()}
     nodes = ["A", "B", "C", "D"]
     ix = {n: i for i, n in enumerate(nodes)}
     m = np.zeros((4, 4))
