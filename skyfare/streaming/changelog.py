@@ -33,9 +33,26 @@ def current_rows(spark: SparkSession, target: str, keys: Sequence[str]) -> DataF
             .drop("_rn", "batch_id"))
 
 
-def run_available(stream: DataFrame, target: str, checkpoint: str, output_mode: str = "update",
-                  max_files: int | None = None) -> None:
+# State store kept on local disk of each executor and snapshotted to the checkpoint:
+# state larger than memory (one row per key ever seen) stays off the JVM heap.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Select the RocksDB state store unless the session names a provider of its own.
+
+    The provider is recorded in a query's checkpoint at its first run, so this
+    only affects queries started afresh.
+    """
+    current = spark.conf.get(STATE_PROVIDER_CONF, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+
+
+def run_available(stream: DataFrame, target: str, checkpoint: str, output_mode: str = "update") -> None:
     """Process everything that has arrived, then stop (restartable from ``checkpoint``)."""
+    use_rocksdb_state(stream.sparkSession)
     q = (stream.writeStream.outputMode(output_mode)
          .option("checkpointLocation", checkpoint)
          .foreachBatch(batch_writer(target))
