@@ -66,9 +66,18 @@ def aggregate_products(keyed: DataFrame, keys: Sequence[str] = PRODUCT_KEY) -> D
 
     Exact aggregates only: sums and counts combine map-side; the unweighted
     percentiles keep one count per distinct value per group; the weighted
-    median runs in the bounded two-step form of ``weighted_lower_median``.
+    median runs in the bounded window of ``weighted_lower_median``.
+
+    ``market_id`` is a function of the two city-market ids, so the shuffles
+    group by the integer ids and the text key is rebuilt on the (much smaller)
+    product rows.
     """
     keys = list(keys)
+    derive_market = "market_id" in keys and {"origin_mkt_id", "dest_mkt_id"} <= set(keys)
+    if derive_market:
+        keyed = keyed.drop("market_id")
+        out_keys = keys
+        keys = [k for k in keys if k != "market_id"]
     stats = (keyed.groupBy(*keys)
              .agg(F.sum("passengers").alias("passengers"),
                   F.try_divide(F.sum(F.col("fare") * F.col("passengers")),
@@ -79,7 +88,11 @@ def aggregate_products(keyed: DataFrame, keys: Sequence[str] = PRODUCT_KEY) -> D
                   F.median("distance").alias("mkt_distance"),
                   F.count(F.lit(1)).alias("n_itineraries")))
     wmed = weighted_lower_median(keyed, keys, "fare", "passengers", out="wtd_median_fare")
-    return stats.join(wmed, on=keys, how="left")
+    products = stats.join(wmed, on=keys, how="left")
+    if derive_market:
+        products = products.withColumn("market_id", market_id("origin_mkt_id", "dest_mkt_id"))
+        products = products.select(*out_keys, *[c for c in products.columns if c not in out_keys])
+    return products
 
 
 def fare_products(fares: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
