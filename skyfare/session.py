@@ -65,3 +65,29 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job's intermediate tables."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Target bytes per shuffle partition and per scan split on a cluster.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def cluster_settings(input_bytes: int, executor_cores: int,
+                     target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Settings that size partitions for an input of ``input_bytes`` on a cluster.
+
+    Shuffle partitions start at one per ``target_bytes`` of input (at least two
+    waves of the cluster's cores); adaptive execution then coalesces small ones
+    and splits skewed ones at run time, so one hot market or carrier is cut
+    into several tasks instead of stalling one.
+    """
+    partitions = max(2 * executor_cores, -(-input_bytes // target_bytes))
+    return {
+        **{k: v for k, v in DEFAULT_CONF.items() if not k.startswith("spark.ui")},
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }

@@ -94,3 +94,11 @@ def test_narrow_integer_columns(spark):
     from skyfare.plans.landing import narrow_integer_columns
     df = spark.createDataFrame([(1, 300, 70000, None)], "a bigint, b bigint, c bigint, d bigint")
     assert [t for _, t in narrow_integer_columns(df).dtypes] == ["tinyint", "smallint", "int", "bigint"]
+
+
+def test_cluster_settings_size_partitions():
+    from skyfare.session import cluster_settings
+    conf = cluster_settings(100 * 1024**4, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert cluster_settings(1024, 8)["spark.sql.shuffle.partitions"] == "16"
+    assert conf["spark.sql.adaptive.enabled"] == "true"
