@@ -39,9 +39,11 @@ def latest_per_grain(df: DataFrame, grain: Sequence[str] = SEGMENT_GRAIN,
                      order: Sequence[str] = SEGMENT_ORDER) -> DataFrame:
     """Keep the newest submission of each grain; NULL grain values compare equal.
 
-    The winner is the maximum of a struct led by the ordering columns, an
-    aggregate that combines map-side and does not depend on the order or
-    batching in which rows arrive, so re-applying rows changes nothing.
+    The winner is the maximum of a struct led by the ordering columns and
+    followed by the remaining columns, so even rows tied on every ordering
+    column resolve the same way each time. The aggregate combines map-side and
+    does not depend on the order or batching in which rows arrive, so
+    re-applying rows changes nothing.
     """
     grain = list(grain)
     rest = [c for c in df.columns if c not in grain and c not in order]
