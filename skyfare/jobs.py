@@ -13,8 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from skyfare import constants as C
+from skyfare.operators.quantiles import weighted_lower_median
 from skyfare.plans import demand, landing, markets, network, panel, quality, supporting
-from skyfare.sources import files
+from skyfare.sources import files, text
 from skyfare.sources.tables import read_table
 
 # Columns of the panel as most users read it (the full 34 are in panel.PANEL_COLUMNS).
@@ -73,7 +74,6 @@ def fare_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_median_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     k = keyed(spark, data_dir)
-    from skyfare.operators.quantiles import weighted_lower_median
     return weighted_lower_median(k, ["year", "quarter", "market_id", "op_carrier", "n_connections"],
                                  "fare", "passengers", out="wtd_median_fare")
 
@@ -287,13 +287,12 @@ def land_cpi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_dated_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    from skyfare.sources.text import scan_dated_series as scan
-    return scan(lines(spark, data_dir))
+    return text.scan_dated_series(lines(spark, data_dir))
 
 
 def scan_period_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    from skyfare.sources.text import files_matching, scan_period_series as scan
-    return scan(files_matching(lines(spark, data_dir), C.CPI_FLAT_FILE)).drop("file_name")
+    flat = text.files_matching(lines(spark, data_dir), C.CPI_FLAT_FILE)
+    return text.scan_period_series(flat).drop("file_name")
 
 
 def airport_table(spark: SparkSession, data_dir: str) -> DataFrame:

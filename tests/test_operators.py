@@ -102,3 +102,18 @@ def test_cluster_settings_size_partitions():
     assert int(conf["spark.sql.shuffle.partitions"]) == 409600
     assert cluster_settings(1024, 8)["spark.sql.shuffle.partitions"] == "16"
     assert conf["spark.sql.adaptive.enabled"] == "true"
+
+
+def test_read_text_lines_numbers_each_file(spark, tmp_path):
+    from skyfare.sources.text import read_text_lines, scan_dated_series
+    # Made-up price file: a preamble, a bad date, a missing value and stray text.
+    (tmp_path / "jet_fuel.txt").write_text("Weekly prices\n2020-01-03  1.5\n\t2020-13-45 2.0\n2020-01-10 .\nnote\n")
+    (tmp_path / "other.txt").write_text("2021-06-01\t3\n")
+    lines = read_text_lines(spark, str(tmp_path))
+    got = sorted((r["file_name"].rsplit("/", 1)[-1], r["line_no"], r["line"]) for r in lines.collect())
+    assert got[:2] == [("jet_fuel.txt", 1, "Weekly prices"), ("jet_fuel.txt", 2, "2020-01-03  1.5")]
+    assert ("other.txt", 1, "2021-06-01\t3") in got
+    scanned = sorted((r["file_name"].rsplit("/", 1)[-1], r["line_no"], str(r["date"]), r["value"])
+                     for r in scan_dated_series(lines).collect())
+    assert scanned == [("jet_fuel.txt", 2, "2020-01-03", 1.5), ("jet_fuel.txt", 3, "None", 2.0),
+                       ("jet_fuel.txt", 4, "2020-01-10", None), ("other.txt", 1, "2021-06-01", 3.0)]
