@@ -29,3 +29,18 @@ def test_fuel_is_broadcast_in_panel(spark, sf001):
 def test_top_markets_limits_before_shuffle(spark, sf001):
     text = plan_text(jobs.top_markets(spark, sf001))
     assert "WindowGroupLimit" in text
+
+
+BATCH_JOBS = ["fare_products", "analysis_panel", "analysis_panel_with_hubs", "panel_summary", "flagship_product_shares",
+              "market_shares", "competitor_counts", "carrier_overlap", "market_hhi", "merger_overlap_screen",
+              "market_entry_exit", "top_markets", "connecting_share", "codeshare_share", "carrier_quarter_revenue",
+              "hub_airport_shares", "capacity_coverage", "carrier_fuel_instrument", "real_fare_products",
+              "approx_fare_quantiles", "capacity_yoy", "land_msa_population", "metro_population", "land_cpi",
+              "published_periods", "incremental_period_load", "itinerary_consistency", "carrier_unit_costs",
+              "column_widths", "fare_dispersion", "airport_concentration", "land_code_lookups", "changed_files"]
+
+
+def test_no_cross_products(spark, sf001):
+    for name in BATCH_JOBS:
+        text = plan_text(getattr(jobs, name)(spark, sf001))
+        assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, name
