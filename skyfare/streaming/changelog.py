@@ -68,3 +68,13 @@ def file_stream(spark: SparkSession, source_dir: str, schema, max_files_per_trig
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(source_dir))
+
+
+def compact(spark: SparkSession, target: str, keys: Sequence[str], dest: str) -> DataFrame:
+    """Write the current row of every key as one plain table at ``dest`` and return it.
+
+    A change table gains one folder per micro-batch; compacting it now and then
+    keeps the reads of ``current_rows`` short. ``dest`` must be a new path.
+    """
+    current_rows(spark, target, keys).write.mode("errorifexists").parquet(dest)
+    return spark.read.parquet(dest)

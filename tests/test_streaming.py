@@ -67,3 +67,14 @@ def test_load_monitor_counts_late_rows(spark, tmp_path):
     _arrive(late, str(tmp_path / "y"), src)
     out2 = stream_jobs.run_load_monitor(spark, src, a.schema, str(tmp_path / "w"))
     assert [tuple(r) for r in out2.collect()] == [("f1", 4, 3, t, t + dt.timedelta(days=200))]
+
+
+def test_compact_keeps_latest_row_per_key(spark, tmp_path):
+    from skyfare.streaming.changelog import batch_writer, compact
+    target = str(tmp_path / "changes")
+    write = batch_writer(target)
+    write(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), 0)
+    write(spark.createDataFrame([("a", 5)], "k string, v int"), 1)
+    write(spark.createDataFrame([("a", 5)], "k string, v int"), 1)  # a replayed batch replaces itself
+    out = compact(spark, target, ["k"], str(tmp_path / "compact"))
+    assert sorted(tuple(r) for r in out.select("k", "v").collect()) == [("a", 5), ("b", 2)]
