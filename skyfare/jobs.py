@@ -389,3 +389,7 @@ def fare_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.airport_concentration(keyed(spark, data_dir, ("origin",)))
+
+
+def market_fare_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return markets.market_fare_trend(keyed(spark, data_dir))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skyfare import constants as C
 from skyfare.functions.columns import clip, flag, safe_ratio
-from skyfare.operators.quantiles import weighted_distribution
+from skyfare.operators.quantiles import weighted_distribution, weighted_lower_median
 
 MARKET_QUARTER = ["market_id", "year", "quarter"]
 PRODUCT_ID = ["year", "quarter", "market_id", "op_carrier", "n_connections"]
@@ -362,3 +362,22 @@ def airport_concentration(keyed: DataFrame) -> DataFrame:
                  .alias("top_carrier"),
                  F.max("share").alias("top_share"))
             .withColumnRenamed("origin", "airport"))
+
+
+def market_fare_trend(keyed: DataFrame) -> DataFrame:
+    """Each market's passenger-weighted median fare per quarter and its change over time.
+
+    ``qoq_change`` compares with the previous calendar quarter and
+    ``yoy_change`` with the same quarter a year earlier; both are NULL when
+    that quarter has no fares for the market. The median uses the bounded
+    window of ``weighted_lower_median``; the change columns are self-joins on
+    one row per market and quarter.
+    """
+    med = weighted_lower_median(keyed, MARKET_QUARTER, "fare", "passengers", out="wtd_median_fare")
+    med = med.withColumn("_q", quarter_index())
+    prev_q = med.select("market_id", (F.col("_q") + 1).alias("_q"), F.col("wtd_median_fare").alias("_pq"))
+    prev_y = med.select("market_id", (F.col("_q") + 4).alias("_q"), F.col("wtd_median_fare").alias("_py"))
+    out = med.join(prev_q, ["market_id", "_q"], "left").join(prev_y, ["market_id", "_q"], "left")
+    return out.select(*MARKET_QUARTER, "wtd_median_fare",
+                      (safe_ratio("wtd_median_fare", "_pq") - F.lit(1.0)).alias("qoq_change"),
+                      (safe_ratio("wtd_median_fare", "_py") - F.lit(1.0)).alias("yoy_change"))
