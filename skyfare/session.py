@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: adaptive execution for runtime re-planning and skew splits,
 # UTC timestamps, and no web UI.
@@ -67,6 +67,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the shared checkpoint folder and read back.
+
+    The result starts from a plain scan: what follows neither repeats the work
+    nor depends on executors that did it.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Target bytes per shuffle partition and per scan split on a cluster.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 

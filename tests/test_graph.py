@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from skyfare.operators.graph import connected_components, pagerank
+from skyfare.operators.graph import component_roots, connected_components, pagerank
 
 
 def test_components(spark):
@@ -13,6 +13,19 @@ def test_components(spark):
                    (1, "Y"): ("X", 2), (2, "A"): ("A", 2), (2, "Z"): ("A", 2)}
 
 
+def test_long_chain_is_one_component(spark):
+    chain = spark.range(1500).selectExpr("2020 as year", "format_string('%05d', id) as src", "format_string('%05d', id + 1) as dst")
+    got = connected_components(chain).groupBy("component", "n_nodes").count().collect()
+    assert [tuple(r) for r in got] == [("00000", 1501, 1501)]
+
+
+def test_roots_of_self_edges_and_empty_input(spark):
+    df = spark.createDataFrame([(1, 1), (2, 3), (3, 3), (None, 4)], "src long, dst long")
+    got = {r["node"]: r["root"] for r in component_roots(df).collect()}
+    assert got[1] == 1 and got[2] == got[3] and set(got) == {1, 2, 3}
+    assert component_roots(df.limit(0)).count() == 0
+
+
 def test_pagerank_matches_power_iteration(spark):
     edges = [("A", "B", 3.0), ("A", "C", 1.0), ("B", "C", 2.0), ("C", "A", 1.0), ("C", "D", 1.0), ("E", "A", 0.0)]
     df = spark.createDataFrame([(2020, a, b, w) for a, b, w in edges], "year int, src string, dst string, weight double")
