@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfare.llm import decontaminate, language, lines, packing, quality, simhash, toxicity, urls
+from skyfare.llm import decontaminate, language, lines, neighbours, packing, quality, simhash, toxicity, urls
 from skyfare.sources.tables import read_table
 
 
@@ -78,3 +78,8 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's url judged by the listed rules, or by what they teach about other urls."""
     found = urls.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
     return found.select(F.col("id").alias("page_id"), "host", "path", "rule", "verdict", "block_probability")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest rows of every fiftieth embedding."""
+    return neighbours.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
