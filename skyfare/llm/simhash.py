@@ -175,7 +175,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     prints = stored(fingerprints(docs, id_col, text_col, width), "fingerprints")
     first = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
-    roots = component_roots(fingerprint_links(prints.select("fingerprint"), radius), "a", "b")
+    links = stored(fingerprint_links(prints.select("fingerprint"), radius), "fingerprint-links")
+    roots = component_roots(links, "a", "b")
     rooted = (first.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
               .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
     named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
