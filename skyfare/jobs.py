@@ -18,16 +18,6 @@ from skyfare.plans import demand, landing, markets, network, panel, quality, sup
 from skyfare.sources import files, text
 from skyfare.sources.tables import read_table
 
-# Columns of the panel as most users read it (the full 34 are in panel.PANEL_COLUMNS).
-PANEL_VIEW = ["year", "quarter", "market_id", "op_carrier", "n_connections", "passengers",
-              "wtd_median_fare", "seats", "dep_performed", "weekly_freq", "load_factor",
-              "jet_fuel_qtr_avg", "fuel_cost_iv", "ua_aa_overlap", "n_carriers", "mkt_total_pax",
-              "share_inside", "ln_fare", "ln_distance", "ln_freq"]
-
-HUB_PANEL_VIEW = ["year", "quarter", "market_id", "origin", "dest", "op_carrier", "n_connections",
-                  "passengers", "wtd_median_fare", "share_inside", "origin_is_hub", "dest_is_hub",
-                  "hub_to_hub"]
-
 
 # ---- inputs -------------------------------------------------------------------------------
 
@@ -94,16 +84,15 @@ def full_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analysis_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return full_panel(spark, data_dir).select(*PANEL_VIEW)
+    return full_panel(spark, data_dir)
 
 
 def analysis_panel_with_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     extra = ("origin", "dest")
     panel.require_rows(keyed(spark, data_dir), "fare products")
     prods = panel.fare_products(fares(spark, data_dir), extra)
-    out = panel.analysis_panel(prods, capacity(spark, data_dir), fuel(spark, data_dir),
-                               hubs=panel.hub_table(spark), extra_keys=extra)
-    return out.select(*HUB_PANEL_VIEW)
+    return panel.analysis_panel(prods, capacity(spark, data_dir), fuel(spark, data_dir),
+                                hubs=panel.hub_table(spark), extra_keys=extra)
 
 
 def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,9 +129,7 @@ def restrict_markets(spark: SparkSession, data_dir: str, markets_list=None, top_
     if markets_list is None:
         top = markets.top_markets_by_passengers(products(spark, data_dir), top_n)
         markets_list = [r["market_id"] for r in top.collect()]
-    kept = markets.restrict_fares(fares(spark, data_dir), markets_list)
-    return (panel.fare_products(kept)
-            .select("year", "quarter", "market_id", "op_carrier", "n_connections", "passengers"))
+    return panel.fare_products(markets.restrict_fares(fares(spark, data_dir), markets_list))
 
 
 def market_hhi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,12 +245,11 @@ def published_periods(spark: SparkSession, data_dir: str,
         read_table(spark, data_dir, "fuel_filings", ["year"]), as_of)
 
 
-def incremental_period_load(spark: SparkSession, data_dir: str, written=None) -> DataFrame:
-    """Landed market records of the periods not yet written (default: 2018 is written)."""
+def incremental_period_load(spark: SparkSession, data_dir: str, written=None, force: bool = False) -> DataFrame:
+    """Landed market records of the periods not yet written (default: 2018 is written); all of them with ``force``."""
     written = [(2018, q) for q in range(1, 5)] if written is None else written
     landed = landing.land_fare_markets(fares(spark, data_dir))
-    todo = landing.unwritten_periods(landed, landing.periods_frame(spark, written))
-    return todo.select("MktID", "ItinID", "Year", "Quarter")
+    return landed if force else landing.unwritten_periods(landed, landing.periods_frame(spark, written))
 
 
 def land_msa_population(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def weighted_distribution(df: DataFrame, keys: Sequence[str], value: str, weight
     ``p`` of the group's weight (``p = 0.5`` is ``weighted_lower_median``).
     The Gini coefficient is the weighted mean absolute difference between two
     draws divided by twice the weighted mean; over values sorted ascending it
-    equals ``sum_i w_i (x_i W_<i - S_<i)`` scaled by ``2 / (W^2 mean)``, where
+    equals ``sum_i w_i (x_i W_<i - S_<i)`` divided by ``W^2 mean``, where
     ``W_<i`` and ``S_<i`` are the weight and weighted sum of smaller values.
     Columns: ``q<100p>`` per probability (``q25``, ``q50``, ...), ``gini``.
     """
@@ -72,5 +72,5 @@ def weighted_distribution(df: DataFrame, keys: Sequence[str], value: str, weight
     aggs += [F.sum(F.col("_w") * (v * before_w - before_s)).alias("_pair"),
              F.sum(F.col("_w") * v).alias("_s"), F.first("_tot").alias("_tot")]
     out = ranked.groupBy(*keys).agg(*aggs)
-    gini = F.try_divide(F.lit(2.0) * F.col("_pair"), F.col("_tot") * F.col("_s"))
+    gini = F.try_divide(F.col("_pair"), F.col("_tot") * F.col("_s"))
     return out.select(*keys, *[f"q{round(p * 100):d}" for p in probs], gini.alias("gini"))

@@ -66,33 +66,18 @@ def distinct_markets(products: DataFrame) -> DataFrame:
     return products.select("market_id").distinct().orderBy("market_id")
 
 
-def _market_pairs(markets: Sequence[str]) -> list[tuple[int, int]]:
-    pairs = []
-    for m in dict.fromkeys(markets):
-        o, _, d = str(m).partition("_")
-        if o.lstrip("-").isdigit() and d.lstrip("-").isdigit():
-            pairs.append((int(o), int(d)))
-    return pairs
-
-
 def restrict_fares(fares: DataFrame, markets: Sequence[str]) -> DataFrame:
-    """Fare records whose directional market is in ``markets`` (``"<origin>_<dest>"`` ids).
+    """Fare records whose directional market is in ``markets``, matched as exact ``"<origin>_<dest>"`` text.
 
-    The list becomes an ``IN`` on the origin and destination city-market ids,
-    which the Parquet scan can use to skip row groups, followed by the exact
-    pair test. Repeated list entries change nothing; ids that are not of the
-    ``"<int>_<int>"`` form can match no record.
+    Repeated entries change nothing. The list is joined on the two city-market
+    ids; an id written in another way than the records' own matches nothing.
     """
-    pairs = _market_pairs(markets)
-    if not pairs:
-        return fares.limit(0)
-    origins = sorted({o for o, _ in pairs})
-    dests = sorted({d for _, d in pairs})
-    o, d = F.col("origin_city_market_id"), F.col("dest_city_market_id")
-    pair_test = F.lit(False)
-    for a, b in pairs:
-        pair_test = pair_test | ((o == a) & (d == b))
-    return fares.where(o.isin(origins) & d.isin(dests) & pair_test)
+    pairs = {m: m.partition("_")[::2] for m in map(str, markets)}
+    ids = [(int(o), int(d)) for m, (o, d) in pairs.items()
+           if o.lstrip("-").isdecimal() and d.lstrip("-").isdecimal() and f"{int(o)}_{int(d)}" == m]
+    listed = fares.sparkSession.createDataFrame(ids, "_origin long, _dest long")
+    return fares.join(listed, (F.col("origin_city_market_id") == F.col("_origin"))
+                      & (F.col("dest_city_market_id") == F.col("_dest")), "left_semi")
 
 
 def top_markets_by_passengers(products: DataFrame, n: int) -> DataFrame:

@@ -99,6 +99,7 @@ def build_panel(spark: SparkSession, data_dir: str, out_dir: str, force: bool =
     full = panel.analysis_panel(stored_prods.select(*panel.PRODUCT_COLUMNS),
                                 spark.read.parquet(f"{out_dir}/capacity"),
                                 spark.read.parquet(f"{out_dir}/fuel"))
-    (full.write.mode("overwrite").option("compression", "zstd")
+    # Static: a quarter that is gone from the products must not stay in the panel.
+    (full.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", "zstd")
      .partitionBy("year", "quarter").parquet(f"{out_dir}/panel"))
     return _report(spark, w_prod, "products").unionByName(_report(spark, w_cap, "capacity"))

@@ -20,5 +20,5 @@ g AS (SELECT a.year, a.quarter, a.market_id, a.op_carrier, a.n_connections, sum(
       FROM v a JOIN v b USING (year, quarter, market_id, op_carrier, n_connections) GROUP BY ALL)
 SELECT q.year, q.quarter, q.market_id, q.op_carrier, q.n_connections, p25_fare, wtd_median_fare, p75_fare,
        p75_fare / p25_fare AS p75_p25_ratio,
-       CASE WHEN tot * s = 0 THEN NULL ELSE mad / (tot * s) END AS fare_gini
+       CASE WHEN tot * s = 0 THEN NULL ELSE mad / (2 * tot * s) END AS fare_gini
 FROM q JOIN g USING (year, quarter, market_id, op_carrier, n_connections)

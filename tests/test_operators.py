@@ -117,3 +117,16 @@ def test_read_text_lines_numbers_each_file(spark, tmp_path):
                      for r in scan_dated_series(lines).collect())
     assert scanned == [("jet_fuel.txt", 2, "2020-01-03", 1.5), ("jet_fuel.txt", 3, "None", 2.0),
                        ("jet_fuel.txt", 4, "2020-01-10", None), ("other.txt", 1, "2021-06-01", 3.0)]
+
+
+def test_gini_of_two_fares(spark):
+    from skyfare.operators.quantiles import weighted_distribution
+    df = spark.createDataFrame([("a", 1.0, 5.0), ("a", 3.0, 5.0)], "k string, fare double, pax double")
+    assert weighted_distribution(df, ["k"], "fare", "pax").first()["gini"] == 0.25
+
+
+def test_markets_match_as_exact_text(spark):
+    from skyfare.plans.markets import restrict_fares
+    df = spark.createDataFrame([(1, 2), (1, 3)], "origin_city_market_id int, dest_city_market_id int")
+    assert restrict_fares(df, ["1_2", "1_2", "01_3", "x"]).collect() == [(1, 2)]
+    assert restrict_fares(df, []).count() == 0
