@@ -5,7 +5,7 @@ The package has two families of jobs:
 * landing jobs (``skyfare.plans.landing``, ``skyfare.plans.supporting``) turn raw
   ticket samples, traffic reports, carrier filings, price series and census
   tables into typed, pruned tables partitioned by period;
-* panel jobs (``skyfare.plans.panel``, ``skyfare.plans.analytics``) clean fare
+* panel jobs (``skyfare.plans.panel``, ``skyfare.plans.markets``) clean fare
   records, aggregate them to carrier-market-quarter products, join capacity
   and fuel prices, and measure market structure.
 
