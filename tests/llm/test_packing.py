@@ -10,6 +10,9 @@ from tokenizers import Tokenizer
 
 from skyfare.llm import packing
 
+with open(packing.default_vocabulary(), encoding="utf-8") as f:
+    ENCODER = packing.Encoder(f.read())
+
 
 @settings(deadline=None, max_examples=30)
 @given(st.dictionaries(st.integers(1, 64), st.integers(0, 30), max_size=64))
@@ -21,6 +24,13 @@ def test_plan_holds_exactly_the_demand(demand):
     assert held == Counter({size: n for size, n in demand.items() if n})
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from([" ", "  ", "\n", "\t", "\u00a0", "word", "it's", "'", "12", "é", "漢字", "...", "<|endoftext|>", "\x1c", "a" * 70])))
+def test_remembered_pieces_give_the_tokenizers_ids(parts):
+    text = "".join(parts)
+    assert ENCODER.ids(text) == ENCODER.whole(text)
+
+
 def test_pieces_cover_each_document_once(odd_docs):
     encode = Tokenizer.from_file(packing.default_vocabulary()).encode
     rows = packing.pack(odd_docs).collect()
