@@ -14,6 +14,7 @@ import io
 import re
 import xml.etree.ElementTree as ET
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -99,17 +100,21 @@ def _count_data_lines(stream) -> tuple[int, list[str]]:
     return n, header or []
 
 
+# What zipfile raises for archives that are cut off, damaged inside, encrypted or oddly compressed.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, ValueError, OSError, RuntimeError)
+
+
 def _describe_archive(path: str, content: bytes) -> dict:
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
         names = [i.filename for i in zf.infolist()]
-    except (zipfile.BadZipFile, ValueError, OSError):
+        member = next((n for n in names if n.lower().endswith(".csv")), None)
+        if member is None:
+            return {"path": path, "member": None, "n_rows": None, "error": "no_csv", "header": None}
+        with zf.open(member) as fh:
+            n, header = _count_data_lines(fh)
+    except UNREADABLE:
         return {"path": path, "member": None, "n_rows": None, "error": "not_zip", "header": None}
-    member = next((n for n in names if n.lower().endswith(".csv")), None)
-    if member is None:
-        return {"path": path, "member": None, "n_rows": None, "error": "no_csv", "header": None}
-    with zf.open(member) as fh:
-        n, header = _count_data_lines(fh)
     return {"path": path, "member": member, "n_rows": n, "error": None, "header": header}
 
 

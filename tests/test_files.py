@@ -95,3 +95,14 @@ def test_bind_by_header_picks_the_delimiter(spark):
     got = [tuple(r) for r in files.bind_by_header(files.archive_lines(raw), ["DEST", "YEAR"])
            .select("DEST", "YEAR").collect()]
     assert got == [("SEA", "2021")]
+
+
+def test_damaged_member_is_reported_and_others_load(spark):
+    text = "A,B\n" + "1,2\n" * 50
+    whole = zip_bytes([("a.csv", text)])
+    # One stored byte is changed on purpose, so that the member's checksum no longer fits.
+    damaged = whole.replace(b"1,2\n", b"1,3\n", 1)
+    raw = spark.createDataFrame([("bad.zip", damaged), ("good.zip", whole)], "path string, content binary")
+    got = {r["path"]: (r["member"], r["n_rows"], r["error"]) for r in files.archive_members(raw).collect()}
+    assert got == {"bad.zip": (None, None, "not_zip"), "good.zip": ("a.csv", 50, None)}
+    assert {r["path"] for r in files.archive_lines(raw).collect()} == {"good.zip"}
