@@ -60,8 +60,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
     """``(id, host, path, rule, verdict, block_probability)`` per row.
 
     ``rules`` maps ``host/path`` to "allow" or "block", a curated list. The
-    trees learn from at most ``sample`` urls that rules decide, those with the
-    smallest hashes. Null urls have an empty host and path and are judged like
+    trees learn from at most ``sample`` different urls that rules decide, those
+    with the smallest hashes; how often a suffix or section is blocked is counted
+    on all rows that rules decide. Null urls have an empty host and path and are judged like
     any other; repeated rows get equal verdicts.
     """
     host, path = host_and_path(F.col(url_col))
@@ -69,12 +70,14 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
                         path.alias("path"))
     urls = urls.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     blocked = F.col("rule").isin([r for r, verdict in rules.items() if verdict == "block"]).cast("double")
-    known = urls.where("rule is not null").select("id", "url", "host", "path", blocked.alias("blocked"))
-    known = stored(lexical_features(known.orderBy(F.xxhash64("url"), "id").limit(sample)), "labelled-urls")
+    known = urls.where("rule is not null").select("url", "host", "path", blocked.alias("blocked"))
+    learnt = stored(lexical_features(known.distinct().orderBy(F.xxhash64("url"), "url").limit(sample)), "labelled-urls")
 
     # How often the labelled urls of a suffix or section were blocked, drawn towards a half where there are few.
-    counts = {part: stored(known.groupBy(part).agg(F.sum("blocked").alias("_b"), F.count(F.lit(1)).alias("_n")),
-                           f"url-{part}") for part in ("suffix", "section")}
+    seen_parts = stored(lexical_features(known).groupBy("suffix", "section")
+                        .agg(F.sum("blocked").alias("_b"), F.count(F.lit(1)).alias("_n")), "url-parts")
+    counts = {part: stored(seen_parts.groupBy(part).agg(F.sum("_b").alias("_b"), F.sum("_n").alias("_n")), f"url-{part}")
+              for part in ("suffix", "section")}
 
     def with_statistics(rows: DataFrame) -> DataFrame:
         for part, seen in counts.items():
@@ -83,7 +86,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
                     .withColumn(f"{part}_known", F.log1p("_n")).drop("_b", "_n"))
         return rows
 
-    model = fit_trees(stored(with_statistics(known).select(*FEATURES, "blocked"), "url-features"), FEATURES, "blocked")
+    model = fit_trees(stored(with_statistics(learnt).select(*FEATURES, "blocked"), "url-features"), FEATURES, "blocked")
     judged = tree_probability(with_statistics(lexical_features(urls)), model, FEATURES, "block_probability")
     block = F.coalesce(F.when(F.col("rule").isNotNull(), blocked == 1), F.col("block_probability") > 0.5)
     return judged.select("id", "host", "path", "rule", F.when(block, "block").otherwise("allow").alias("verdict"),

@@ -69,6 +69,15 @@ def test_urls_by_rules_and_model(spark, sf001):
     assert ((judged.verdict == "block") == blocked).all() and ((judged.block_probability > 0.5) == blocked).mean() > 0.9
 
 
+def test_copied_urls_do_not_crowd_out_others(spark):
+    """All urls are made up."""
+    made = [f"https://h{k}.{end}/{k % 7}" for k in range(100) for end in ("com/news", "net/fr") for _ in range(60)]
+    asked = [f"https://h{k}.org/{part}/{k % 7}" for k in range(20) for part in ("news", "fr")]
+    pages = spark.createDataFrame(list(enumerate(asked + made)), "page_id long, url string")
+    found = urls.judge_urls(pages, queries.URL_RULES, sample=100).where("rule is null").collect()
+    assert len(found) == 40 and all(r["verdict"] == ("block" if "/fr/" in r["path"] else "allow") for r in found)
+
+
 @pytest.mark.parametrize("copies", [1, 40])
 def test_neighbours_match_brute_force(spark, copies):
     rng = np.random.default_rng(6)
