@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfare.llm import decontaminate, language, lines, neighbours, packing, quality, simhash, toxicity, urls
+from skyfare.llm import (decontaminate, language, lines, neighbours, packing, phrases, quality, runs, secrets, simhash, toxicity,
+                         urls)
 from skyfare.sources.tables import read_table
 
 
@@ -83,3 +84,35 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest rows of every fiftieth embedding."""
     return neighbours.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def word_runs(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each of ``docs`` has, its longest one, and digests of all runs and of the text without repeats."""
+    found = runs.collapse_runs(docs)
+    # The longest run; of equally long ones the first, then that with the smallest period.
+    order = F.transform("runs", lambda r: F.struct((-r["length"]).alias("less"), r["start"].alias("start"), r["period"].alias("period")))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"),
+                                                                r["period"].cast("string")), F.lit("\n")))
+    best = found.withColumn("best", F.array_min(order)).withColumn("longest", -F.col("best.less"))
+    return best.select(
+        F.col("id").alias("doc_id"), F.size("runs").cast("long").alias("n_runs"), "best.start", F.col("longest").alias("length"),
+        "best.period", F.expr("(1000 * longest) div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets: how many of each known shape, a digest of those, and all spans."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
+    shapes = ["assign", "access", "hex"]
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"),
+                                                                                 s["end"].cast("string"))), ",")
+    known = F.filter("spans", lambda s: s["kind"].isin(shapes))
+    return found.select(F.col("id").alias("doc_id"), *map(count, shapes),
+                        F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language that hold together best."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"), group_col="lang").withColumnRenamed("grp", "lang")
