@@ -2,11 +2,11 @@
 
 The nodes are phrases one word shorter than the longest phrase counted, the
 edges are the longest phrases: each joins the node of its first words to the
-node of its last ones. Only edges are counted in the corpus. Where a piece of
+node of its last ones. Only edges are counted in the text. Where a piece of
 text ends, its last words are counted as an edge cut short. All shorter
 counts follow from the flow through the graph: a node occurs as often as its
 outgoing edges and the piece ends at it together, and so on down to single
-words. No text is read twice.
+words. Tasks build the graphs of their texts; Spark adds them up.
 
 An edge that carries at least a given share of a node's flow absorbs that
 node: the shorter phrase is then only a part of the longer one. Nodes with one
@@ -16,6 +16,9 @@ longest phrases.
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,8 +29,10 @@ from skyfare.llm.words import Words, byte_kinds, row_slices
 from skyfare.session import stored
 
 KINDS = byte_kinds(b" \t", b".,;:!?\n\x0b\x0c\r")
-#: Bytes of text whose phrases are counted together before they are shuffled.
-PART = 16 << 20
+#: Bytes of text that one graph is built of; graphs are added up by Spark.
+PART = 4 << 20
+#: Bytes of phrases that a task adds up at once.
+HELD = 192 << 20
 
 
 def distinct_counts(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
@@ -51,47 +56,112 @@ def distinct_counts(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.nda
     return [values, *reversed(out)], counts
 
 
-def longest_phrases(docs: DataFrame, text_col: str, group: Column, longest: int) -> DataFrame:
-    """``(grp, phrase, n)``: edges, those cut short at piece ends included, counted per part of the input."""
-    def each(batches):
-        for whole in batches:
-            for b in row_slices(whole, 1, PART):
-                words = Words(pc.ascii_lower(b.column(1)), KINDS)
-                n = len(words.codes)
-                if not n:
-                    continue
-                groups = b.column(0).dictionary_encode()
-                columns = [groups.indices.to_numpy()[words.row]]
-                for k in range(longest):  # code 0: the piece has ended
-                    code = np.zeros(n, dtype=np.int64)
-                    on = words.piece[k:] == words.piece[:n - k] if k < n else np.zeros(0, dtype=bool)
-                    code[:len(on)] = np.where(on, words.codes[k:] + 1, 0)
-                    columns.append(code)
-                (grp, *codes), counts = distinct_counts(columns)
-                parts = [words.dictionary.take(pa.array(c - 1, mask=c == 0)) for c in codes]
-                phrase = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string()), null_handling="skip")
-                yield pa.RecordBatch.from_arrays([groups.dictionary.take(pa.array(grp)), phrase.cast(pa.string()),
-                                                  pa.array(counts)], ["grp", "phrase", "n"])
-
-    rows = docs.select(group.alias("grp"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(each, "grp string, phrase string, n long")
+def graph_counts(words: Words, groups: np.ndarray, longest: int) -> list[tuple[int, list[np.ndarray], np.ndarray]]:
+    """``(size, codes, counts)`` per phrase size from ``longest`` to 1: a column of groups, then one per word.
+
+    Only edges are counted, among them those cut short where a piece ends (word
+    code 0 stands for the end). Edges of one node lie next to each other, so its
+    flow is a sum over neighbours.
+    """
+    n = len(words.codes)
+    columns = [groups[words.row]]
+    for k in range(longest):
+        code = np.zeros(n, dtype=np.int64)
+        on = words.piece[k:] == words.piece[:n - k] if k < n else np.zeros(0, dtype=bool)
+        code[:len(on)] = np.where(on, words.codes[k:] + 1, 0)
+        columns.append(code)
+    columns, counts = distinct_counts(columns)
+    out = []
+    for size in range(longest, 0, -1):
+        whole = columns[size] > 0
+        out.append((size, [c[whole] for c in columns[:size + 1]], counts[whole]))
+        columns = columns[:size]
+        first = np.flatnonzero(np.any([np.diff(c, prepend=-1) != 0 for c in columns], axis=0))
+        columns, counts = [c[first] for c in columns], np.add.reduceat(counts, first)
+    return out
+
+
+def packed(words: Words, groups: pa.DictionaryArray, longest: int, lists: int) -> pa.RecordBatch:
+    """``(list, grp, phrases, counts)``: the counts of ``graph_counts``, dealt into ``lists`` by a hash of the phrase.
+
+    A phrase is in the same list whichever part it comes from. Its neighbours
+    there begin like it, so the joined text takes far less room than rows would.
+    """
+    of_word = np.array([0, *(zlib.crc32(w.as_buffer()) for w in words.dictionary)], dtype=np.uint64)
+    found = []
+    for size, (grp, *codes), counts in graph_counts(words, groups.indices.to_numpy(), longest):
+        mixed = np.zeros(len(grp), dtype=np.uint64)
+        for code in codes:
+            mixed = (mixed ^ of_word[code]) * np.uint64(0x9E3779B97F4A7C15)
+            mixed ^= mixed >> np.uint64(32)
+        parts = [words.dictionary.take(pa.array(c - 1)) for c in codes]
+        phrase = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())) if size > 1 else parts[0]
+        found.append((grp * lists + (mixed % np.uint64(lists)).astype(np.int64), phrase, counts))
+    place = np.concatenate([f[0] for f in found])
+    order = np.argsort(place, kind="stable")
+    places, first = np.unique(place[order], return_index=True)
+    offsets = pa.array(np.append(first, len(order)), pa.int32())
+    phrases = pa.ListArray.from_arrays(offsets, pa.chunked_array([f[1] for f in found]).take(pa.array(order)).combine_chunks())
+    counts = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([f[2] for f in found])[order]))
+    joined = pc.binary_join(phrases, pa.scalar("\n", pa.large_string())).cast(pa.string())
+    return pa.RecordBatch.from_arrays([pa.array(places % lists), groups.dictionary.take(pa.array(places // lists)), joined, counts],
+                                      ["list", "grp", "phrases", "counts"])
+
+
+def summed(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """``(grp, phrase, n)`` out of ``packed`` lists, without phrases that occur fewer than ``least`` times; words all stay.
+
+    All lists of a number come in ``batches``. Should their different phrases take
+    more than ``HELD`` bytes, sums so far are passed on, rare ones too, and are
+    to be added up again.
+    """
+    names = ["grp", "phrase", "n"]
+    held, size, all_seen = [], 0, True
+
+    def add_up():
+        table = pa.Table.from_batches(held).group_by(names[:2], use_threads=False).aggregate([("n", "sum")])
+        return table.select([*names[:2], "n_sum"]).rename_columns(names)
+
+    for whole in batches:
+        for b in row_slices(whole, 2, HELD // 12):
+            phrases = pc.split_pattern(b.column(2), "\n")
+            held.append(pa.RecordBatch.from_arrays([b.column(1).take(pc.list_parent_indices(phrases)), phrases.flatten(),
+                                                    b.column(3).flatten()], names))
+            size += held[-1].nbytes
+            if size > HELD:
+                table = add_up()
+                held, size = table.to_batches(), table.nbytes
+                if size > HELD / 2:
+                    yield from held
+                    held, size, all_seen = [], 0, False
+    if held:
+        table = add_up()
+        if all_seen:
+            word = pc.invert(pc.match_substring(table["phrase"], " "))
+            table = table.filter(pc.or_(word, pc.greater_equal(table["n"], least)))
+        yield from table.to_batches()
 
 
 def phrase_counts(docs: DataFrame, text_col: str = "text", group: Column | None = None, longest: int = 3,
                   least: int = 10) -> DataFrame:
     """``(grp, phrase, words, n)``: every word, and every phrase of up to ``longest`` words that occurs ``least`` times."""
+    lists = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def each(batches):
+        for whole in batches:
+            for b in row_slices(whole, 1, PART):
+                words = Words(pc.ascii_lower(b.column(1)), KINDS)
+                if len(words.codes):
+                    yield packed(words, b.column(0).dictionary_encode(), longest, lists)
+                    del words
+                    pa.default_memory_pool().release_unused()
+
     group = F.lit("") if group is None else group.cast("string")
-    edges = longest_phrases(docs, text_col, group, longest)
-    # Parts have combined their own phrases already, so the rows go straight to where they are summed.
-    flow = edges.repartition("grp", "phrase").groupBy("grp", "phrase").agg(F.sum("n").alias("n"))
-    length = F.length("phrase") - F.length(F.translate("phrase", " ", "")) + 1
-    for size in range(longest - 1, 0, -1):
-        node = F.substring_index("phrase", " ", size)
-        to = (F.when(length > size + 1, F.array("phrase"))  # handed its flow on before
-              .when((length == size + 1) & (F.col("n") >= least), F.array("phrase", node)).otherwise(F.array(node)))
-        flow = (flow.select("grp", "n", F.explode(to).alias("phrase"))
-                .groupBy("grp", "phrase").agg(F.sum("n").alias("n")))
-    return flow.select("grp", "phrase", length.cast("int").alias("words"), "n")
+    total = (docs.select(group.alias("grp"), F.col(text_col).cast("string").alias("text"))
+             .mapInArrow(each, "list long, grp string, phrases string, counts array<long>")
+             .repartition("list").mapInArrow(lambda b: summed(b, least), "grp string, phrase string, n long")
+             .groupBy("grp", "phrase").agg(F.sum("n").alias("n")).withColumn("words", F.size(F.split("phrase", " "))))
+    return total.where((F.col("words") == 1) | (F.col("n") >= least)).select("grp", "phrase", "words", "n")
 
 
 def collocations(docs: DataFrame, text_col: str = "text", group_col: str | None = None, longest: int = 3, least: int = 10,
