@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyfare import constants as C
 from skyfare.operators.quantiles import weighted_lower_median
-from skyfare.plans import demand, landing, markets, network, panel, quality, supporting
+from skyfare.plans import (competition, demand, filings, landing, markets, merger, network, panel, quality, store, supporting,
+                           trips)
+from skyfare.plans import products as fare_product_plans
+from skyfare.session import scratch_path
 from skyfare.sources import files, text
 from skyfare.sources.tables import read_table
 
@@ -26,7 +29,7 @@ def fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel.fare_products(fares(spark, data_dir))
+    return fare_product_plans.fare_products(fares(spark, data_dir))
 
 
 def keyed(spark: SparkSession, data_dir: str, extra_keys=()) -> DataFrame:
@@ -90,7 +93,7 @@ def analysis_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def analysis_panel_with_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     extra = ("origin", "dest")
     panel.require_rows(keyed(spark, data_dir), "fare products")
-    prods = panel.fare_products(fares(spark, data_dir), extra)
+    prods = fare_product_plans.fare_products(fares(spark, data_dir), extra)
     return panel.analysis_panel(prods, capacity(spark, data_dir), fuel(spark, data_dir),
                                 hubs=panel.hub_table(spark), extra_keys=extra)
 
@@ -129,7 +132,7 @@ def restrict_markets(spark: SparkSession, data_dir: str, markets_list=None, top_
     if markets_list is None:
         top = markets.top_markets_by_passengers(products(spark, data_dir), top_n)
         markets_list = [r["market_id"] for r in top.collect()]
-    return panel.fare_products(markets.restrict_fares(fares(spark, data_dir), markets_list))
+    return fare_product_plans.fare_products(markets.restrict_fares(fares(spark, data_dir), markets_list))
 
 
 def market_hhi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,8 +346,31 @@ def land_aircraft_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.aircraft_type_lookup(files.accepted_payloads(raw_files(spark, data_dir)))
 
 
+def code_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "code_files", ["path", "content"])
+
+
 def land_delineation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return files.delineation_table(raw_files(spark, data_dir))
+    return filings.land_delineation(filings.delineation_workbooks(code_files(spark, data_dir)))
+
+
+def land_code_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return filings.land_code_lookups(code_files(spark, data_dir))
+
+
+def land_segment_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_table(spark, data_dir, "segment_archives")
+    return filings.land_segment_archives(filings.segment_archive_table(raw))
+
+
+def land_financial_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    return filings.land_financial_archives(filings.financial_archive_table(raw_files(spark, data_dir)))
+
+
+def refresh_fare_products(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Take all fetched fare archives into the products kept at ``store_dir`` (default: a new store)."""
+    return store.refresh_fare_products(read_table(spark, data_dir, "fare_archives"),
+                                       store_dir or scratch_path(spark, "fare-store"))
 
 
 # ---- route network ------------------------------------------------------------------------
@@ -357,10 +383,10 @@ def airport_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.airport_centrality(read_table(spark, data_dir, "segment_traffic"))
 
 
-def land_code_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return supporting.code_lookups(read_table(spark, data_dir, "segment_traffic"),
-                                   read_table(spark, data_dir, "market_traffic"),
-                                   fares(spark, data_dir))
+def traffic_code_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return supporting.traffic_code_lookups(read_table(spark, data_dir, "segment_traffic"),
+                                           read_table(spark, data_dir, "market_traffic"),
+                                           fares(spark, data_dir))
 
 
 # ---- demand -------------------------------------------------------------------------------
@@ -379,3 +405,61 @@ def airport_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_fare_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.market_fare_trend(keyed(spark, data_dir))
+
+
+# ---- merger studies -----------------------------------------------------------------------
+
+def market_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return competition.market_sizes(products(spark, data_dir), land_msa_population(spark, data_dir),
+                                    read_table(spark, data_dir, "market_areas"))
+
+
+def fare_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return competition.fare_instruments(products(spark, data_dir))
+
+
+def carrier_network_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return competition.carrier_network_overlap(products(spark, data_dir))
+
+
+def potential_competition(spark: SparkSession, data_dir: str) -> DataFrame:
+    return competition.potential_competition(products(spark, data_dir))
+
+
+def merger_price_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merger.merger_price_simulation(products(spark, data_dir), market_sizes(spark, data_dir))
+
+
+# ---- trips and routes ---------------------------------------------------------------------
+
+def coupons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "fare_coupons")
+
+
+def segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "segment_traffic")
+
+
+def aircraft_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "aircraft_costs")
+
+
+def connecting_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trips.connecting_routes(coupons(spark, data_dir))
+
+
+def sample_traffic_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trips.sample_traffic_check(coupons(spark, data_dir), segments(spark, data_dir))
+
+
+def route_operating_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trips.route_operating_costs(segments(spark, data_dir), aircraft_costs(spark, data_dir))
+
+
+def trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trips.trip_records(fares(spark, data_dir), coupons(spark, data_dir), read_table(spark, data_dir, "fare_tickets"))
+
+
+def route_profits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trips.route_profits(fares(spark, data_dir), coupons(spark, data_dir), segments(spark, data_dir),
+                               aircraft_costs(spark, data_dir))

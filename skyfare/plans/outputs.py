@@ -1,11 +1,10 @@
 """Runnable landing and panel outputs: each job's result written where and how it is kept.
 
-``land_all`` lands every raw table into typed period tables; ``build_panel``
-writes the product, capacity, fuel and panel tables. Period tables skip
-periods that already have output unless ``force`` is set, and replace forced
-periods whole, so a repeated run writes nothing and a stopped run leaves no
-half-written period. The panel itself is always rebuilt whole, because its
-overlap flag spans all periods.
+``land_all`` lands every raw table into typed period tables, ``land_archives``
+and ``land_codes`` do so straight from fetched files. They skip periods that
+already have output unless ``force`` is set, and replace forced periods whole,
+so a repeated run writes nothing and a stopped run leaves no half-written
+period. ``build_panel_store`` keeps the panel's tables in step with their input.
 
 Each function returns a small report DataFrame (one row per output and
 period written) that callers may show or store.
@@ -14,14 +13,19 @@ period written) that callers may show or store.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfare import jobs
-from skyfare.plans import panel, quality
+from skyfare.operators.cleaning import clean_fares
+from skyfare.plans import filings, landing, panel, quality, supporting
+from skyfare.plans.products import fare_products
 from skyfare.plans.storage import write_periods, write_table
-from skyfare.sources import files
+from skyfare.plans.store import PERIOD, follow_periods, read_stored, store_whole
+from skyfare.session import scratch_path
+from skyfare.sources import archives, files
 from skyfare.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -86,20 +90,77 @@ def validate_and_split(spark: SparkSession, data_dir: str, out_dir: str) -> Data
                                                  .withColumn("reason", F.lit(None).cast("string"))))
 
 
-def build_panel(spark: SparkSession, data_dir: str, out_dir: str, force: bool = False) -> DataFrame:
-    """Products per quarter, capacity per year, quarterly fuel, then the whole panel."""
-    prods = jobs.products(spark, data_dir)
-    w_prod = write_periods(prods, f"{out_dir}/products", ["year", "quarter"], force, compression="zstd")
-    cap = jobs.capacity(spark, data_dir)
-    w_cap = write_periods(cap, f"{out_dir}/capacity", ["year"], force, compression="zstd")
-    fuel = jobs.fuel(spark, data_dir)
-    write_table(fuel, f"{out_dir}/fuel", force=True)
-    # The panel reads the stored products and capacity back, so they are computed once.
-    stored_prods = panel.require_rows(spark.read.parquet(f"{out_dir}/products"), "fare products")
-    full = panel.analysis_panel(stored_prods.select(*panel.PRODUCT_COLUMNS),
-                                spark.read.parquet(f"{out_dir}/capacity"),
-                                spark.read.parquet(f"{out_dir}/fuel"))
-    # Static: a quarter that is gone from the products must not stay in the panel.
-    (full.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", "zstd")
-     .partitionBy("year", "quarter").parquet(f"{out_dir}/panel"))
-    return _report(spark, w_prod, "products").unionByName(_report(spark, w_cap, "capacity"))
+def land_archives(spark: SparkSession, data_dir: str, out_dir: str, force: bool = False) -> DataFrame:
+    """Land segment traffic and financial filings straight from their fetched archives.
+
+    Traffic is one table by year, filings one table per schedule by year. What
+    could not be used lies beside them: ``unusable`` archives with the reason, and
+    ``misfits``, values that do not fit their column's type.
+    """
+    parts = []
+    traffic = filings.segment_archive_table(read_table(spark, data_dir, "segment_archives"))
+    written = write_periods(filings.land_segment_archives(traffic), f"{out_dir}/segment_archives", ["YEAR"], force)
+    parts.append(_report(spark, written, "segment_archives"))
+    finances = filings.financial_archive_table(jobs.raw_files(spark, data_dir))
+    landed = filings.land_financial_archives(finances)
+    for schedule in filings.SCHEDULE_AMOUNTS:
+        table = landed.where(F.col("SCHEDULE") == schedule).select(*filings.schedule_columns(schedule))
+        written = write_periods(table, f"{out_dir}/financial_{schedule}", ["YEAR"], force)
+        parts.append(_report(spark, written, f"financial_{schedule}"))
+    for name, table, fields in (("segment_archives", traffic, filings.SEGMENT_FIELDS), ("financial", finances, filings.FINANCIAL_FIELDS)):
+        store_whole(archives.unusable_archives(table), f"{out_dir}/unusable/{name}")
+        store_whole(archives.misfits(table, fields), f"{out_dir}/misfits/{name}")
+    prices = landing.fuel_price_check(landed.where("SCHEDULE = 'p12'"), "YEAR", "TDOMT_COST", "TDOMT_GALLONS")
+    store_whole(prices, f"{out_dir}/fuel_price_check")
+    return reduce(DataFrame.unionByName, parts)
+
+
+def land_codes(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write every code lookup as a table with its own columns, and the area delineation; returns the workbooks' problems."""
+    payloads = jobs.code_files(spark, data_dir)
+    cells = filings.land_code_lookups(payloads)
+    store_whole(cells, f"{out_dir}/lookup_cells")
+    cells = spark.read.parquet(f"{out_dir}/lookup_cells")
+    named = cells.groupBy("lookup").agg(F.array_sort(F.collect_set("column_name")).alias("columns"))
+    for row in named.collect():  # one row per lookup file
+        store_whole(filings.lookup_table(cells, row["lookup"], row["columns"]), f"{out_dir}/lookups/{row['lookup']}")
+    workbooks = filings.delineation_workbooks(payloads)
+    store_whole(filings.land_delineation(workbooks), f"{out_dir}/delineation")
+    return workbooks.where("problem is not null").select("path", "problem")
+
+
+def build_panel_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and store all tables of the panel job under ``out_dir`` (default: a new store), and report what each holds.
+
+    Products, capacity and aircraft costs follow their input period by period:
+    changed periods are rebuilt, vanished ones emptied and others not written.
+    The panel depends on all periods and is rebuilt whenever one of its tables
+    may have changed. A run over unchanged input ends with the same tables.
+    """
+    out_dir = out_dir or scratch_path(spark, "panel-store")
+    fares = jobs.fares(spark, data_dir).select(*panel.FARE_COLUMNS)
+    rows = panel.require_rows(clean_fares(fares), "fare products")
+    path = lambda name: f"{out_dir}/{name}"
+    follow_periods(rows, fare_products, path("fare_products"))
+    segments = read_table(spark, data_dir, "segment_traffic").where("year is not null and quarter is not null").select(
+        *PERIOD, "unique_carrier", "origin_city_market_id", "dest_city_market_id", "class", "seats", "passengers",
+        "departures_performed", "departures_scheduled", "distance", "air_time")
+    follow_periods(segments, panel.route_capacity, path("route_capacity"))
+    follow_periods(read_table(spark, data_dir, "aircraft_costs"), supporting.carrier_costs, path("carrier_costs"))
+    whole = {"quarterly_fuel": jobs.fuel(spark, data_dir), "airport_table": jobs.airport_table(spark, data_dir),
+             "metro_population": jobs.metro_population(spark, data_dir), "carrier_hubs": panel.hub_table(spark)}
+    for name, table in whole.items():
+        store_whole(table, path(name))
+    stored = lambda name, like: read_stored(spark, path(name), like)
+    full = panel.analysis_panel(stored("fare_products", fare_products(rows)), stored("route_capacity", panel.route_capacity(segments)),
+                                spark.read.parquet(path("quarterly_fuel")))
+    store_whole(full, path("analysis_panel"), PERIOD)
+
+    def held(name: str, periods: list[str]) -> DataFrame:
+        n = F.countDistinct(*periods) if periods else F.lit(None).cast("bigint")
+        return spark.read.parquet(path(name)).agg(F.count(F.lit(1)).alias("n_rows"), n.alias("n_periods")).select(
+            F.lit(name).alias("table_name"), "n_rows", "n_periods")
+
+    periods = {"fare_products": PERIOD, "route_capacity": PERIOD, "carrier_costs": PERIOD, "quarterly_fuel": PERIOD,
+               "airport_table": [], "metro_population": ["year"], "analysis_panel": PERIOD, "carrier_hubs": []}
+    return reduce(DataFrame.unionByName, [held(*item) for item in periods.items()])

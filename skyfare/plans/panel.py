@@ -13,10 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyfare import constants as C
-from skyfare.functions.columns import (carrier_flags, clip, flag, log_floor, market_id,
-                                       nan_to_null, safe_ratio)
+from skyfare.functions.columns import clip, flag, log_floor, market_id, nan_to_null, safe_ratio
 from skyfare.operators.cleaning import clean_fares, service_classes
-from skyfare.operators.quantiles import weighted_lower_median
 
 PRODUCT_KEY = ["year", "quarter", "market_id", "origin_mkt_id", "dest_mkt_id", "op_carrier",
                "n_connections"]
@@ -61,55 +59,6 @@ def keyed_fares(fares: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
                     nan_to_null("market_distance").alias("distance")))
 
 
-def aggregate_products(keyed: DataFrame, keys: Sequence[str] = PRODUCT_KEY) -> DataFrame:
-    """Group clean fare records into products with passenger-weighted fare statistics.
-
-    Exact aggregates only: sums and counts combine map-side; the unweighted
-    percentiles keep one count per distinct value per group; the weighted
-    median runs in the bounded window of ``weighted_lower_median``.
-
-    ``market_id`` is a function of the two city-market ids, so the shuffles
-    group by the integer ids and the text key is rebuilt on the (much smaller)
-    product rows.
-    """
-    keys = list(keys)
-    derive_market = "market_id" in keys and {"origin_mkt_id", "dest_mkt_id"} <= set(keys)
-    if derive_market:
-        keyed = keyed.drop("market_id")
-        out_keys = keys
-        keys = [k for k in keys if k != "market_id"]
-    stats = (keyed.groupBy(*keys)
-             .agg(F.sum("passengers").alias("passengers"),
-                  F.try_divide(F.sum(F.col("fare") * F.col("passengers")),
-                               F.sum("passengers")).alias("avg_fare"),
-                  F.percentile(F.col("fare"), F.lit(0.1)).alias("p10_fare"),
-                  F.median("miles").alias("mkt_miles"),
-                  F.median("nonstop").alias("nonstop_miles"),
-                  F.median("distance").alias("mkt_distance"),
-                  F.count(F.lit(1)).alias("n_itineraries")))
-    wmed = weighted_lower_median(keyed, keys, "fare", "passengers", out="wtd_median_fare")
-    products = stats.join(wmed, on=keys, how="left")
-    if derive_market:
-        products = products.withColumn("market_id", market_id("origin_mkt_id", "dest_mkt_id"))
-        products = products.select(*out_keys, *[c for c in products.columns if c not in out_keys])
-    return products
-
-
-def fare_products(fares: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
-    """Products from raw fare records: clean, key, aggregate and flag carriers.
-
-    ``extra_keys`` adds fare-record columns (such as the airports ``origin`` and
-    ``dest``) to the product key.
-    """
-    keys = PRODUCT_KEY[:6] + list(extra_keys) + ["n_connections"]
-    products = aggregate_products(keyed_fares(fares, extra_keys), keys)
-    cols = [c for c in PRODUCT_COLUMNS if c not in ("is_lcc", "is_legacy", "is_ua", "is_aa",
-                                                     "is_dl", "is_wn")]
-    cols = cols[:6] + list(extra_keys) + cols[6:]
-    return products.select(*cols, *carrier_flags("op_carrier", C.LCC_CARRIERS,
-                                                 C.LEGACY_CARRIERS, C.SINGLE_CARRIER_FLAGS))
-
-
 def route_capacity(segments: DataFrame) -> DataFrame:
     """Quarterly scheduled capacity per carrier and directional city-market pair."""
     seg = service_classes(segments, C.PANEL_SERVICE_CLASSES)

@@ -13,7 +13,9 @@ chosen AS (
     SELECT y.* FROM y, newest
     WHERE ((yr < 2020 AND vintage = 2019) OR (yr >= 2020 AND vintage = newest.v)) AND yr BETWEEN 2010 AND 2023
 ),
-present AS (SELECT vintage, yr FROM chosen GROUP BY ALL HAVING count(pop) > 0),
+every AS (SELECT vintage, CAST(regexp_extract(label, '(\d{4})', 1) AS INTEGER) AS yr FROM
+          (SELECT vintage, COLUMNS('^popestimate') FROM metro_population) UNPIVOT (pop FOR label IN (COLUMNS('^popestimate')))),
+present AS (SELECT DISTINCT vintage, yr FROM every),
 kept AS (SELECT chosen.* FROM chosen JOIN present USING (vintage, yr))
 SELECT cbsa AS CBSA_CODE, name AS CBSA_NAME, yr AS YEAR,
        CASE WHEN regexp_matches(regexp_replace(pop, '^\s+|\s+$', '', 'g'), '^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$')

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether something is stored at ``path``, on any storage that Spark reads."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -23,7 +24,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def written_periods(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame | None:
     """The distinct periods already present under ``path`` (partition columns only), or None."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     try:
         return spark.read.parquet(path).select(*keys).distinct()
@@ -74,7 +75,7 @@ def write_table(df: DataFrame, path: str, force: bool = False,
     Returns whether it was written.
     """
     spark = df.sparkSession
-    if not force and _exists(spark, path) and written_periods(spark, path, []) is not None:
+    if not force and path_exists(spark, path) and written_periods(spark, path, []) is not None:
         return False
     df.write.mode("overwrite").option("compression", compression).parquet(path)
     return True

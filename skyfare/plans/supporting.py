@@ -104,8 +104,9 @@ def msa_population(wide: DataFrame, start_year: int = 2010, end_year: int = 2023
         ((F.col("_year") < C.POPULATION_SPLIT_YEAR) & (F.col("vintage") == C.PRE_CENSUS_VINTAGE))
         | ((F.col("_year") >= C.POPULATION_SPLIT_YEAR) & (F.col("vintage") == F.col("_newest"))))
     chosen = chosen.where(F.col("_year").between(start_year, end_year))
-    present = (chosen.groupBy("vintage", "_year").agg(F.count("_pop_text").alias("_n"))
-               .where(F.col("_n") > 0).select("vintage", "_year"))
+    # A release has a year's counts if any of its rows does, whatever its level; one row per release and year.
+    present = (population_long(wide.select("vintage", *[c for c in wide.columns if c.lower().startswith("popestimate")]))
+               .where(F.col("_pop_text").isNotNull()).select("vintage", "_year").distinct())
     chosen = chosen.join(F.broadcast(present), on=["vintage", "_year"], how="left_semi")
     return chosen.select(F.col("cbsa").alias("CBSA_CODE"), F.col("name").alias("CBSA_NAME"),
                          F.col("_year").cast("int").alias("YEAR"),
@@ -165,7 +166,7 @@ def _most_common(pairs: DataFrame) -> DataFrame:
                                                  F.sum("_n").alias("n_rows"))
 
 
-def code_lookups(segments: DataFrame, market_traffic: DataFrame, fares: DataFrame) -> DataFrame:
+def traffic_code_lookups(segments: DataFrame, market_traffic: DataFrame, fares: DataFrame) -> DataFrame:
     """Airport, city-market, carrier and state code lookups as one long table.
 
     Built from the codes and names the traffic and fare tables carry:

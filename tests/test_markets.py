@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from skyfare.plans.products import fare_products
 from skyfare.plans import markets, panel
 
 FARE_SCHEMA = ("year smallint, quarter tinyint, origin string, dest string, origin_city_market_id int, "
@@ -33,7 +34,7 @@ def sample(spark):
 
 def test_products_filter_and_count_repeats(spark):
     p = {(r["market_id"], r["quarter"], r["op_carrier"], r["n_connections"]): r
-         for r in panel.fare_products(sample(spark)).collect()}
+         for r in fare_products(sample(spark)).collect()}
     assert set(p) == {("1_2", 1, "UA", 0), ("1_2", 1, "AA", 0), ("1_2", 1, "AA", 1), ("1_2", 2, "UA", 0),
                       ("2_1", 2, "DL", 0)}
     ua = p[("1_2", 1, "UA", 0)]
@@ -41,13 +42,13 @@ def test_products_filter_and_count_repeats(spark):
 
 
 def test_shares_sum_to_one(spark):
-    s = markets.market_shares(panel.fare_products(sample(spark)))
+    s = markets.market_shares(fare_products(sample(spark)))
     sums = s.groupBy("market_id", "year", "quarter").agg(F.sum("share_inside").alias("t")).collect()
     assert all(abs(r["t"] - 1.0) < 1e-12 for r in sums)
 
 
 def test_overlap_any_period_and_hhi(spark):
-    prods = panel.fare_products(sample(spark))
+    prods = fare_products(sample(spark))
     ov = {r["market_id"]: r["overlap"] for r in markets.carrier_overlap(prods).collect()}
     assert ov == {"1_2": 1, "2_1": 0}
     h = {(r["market_id"], r["quarter"]): r for r in markets.market_hhi(prods).collect()}
@@ -59,7 +60,7 @@ def test_overlap_any_period_and_hhi(spark):
 
 def test_entry_exit_between_consecutive_quarters(spark):
     ev = {(r["market_id"], r["op_carrier"], r["quarter"]): r["event"]
-          for r in markets.market_entry_exit(panel.fare_products(sample(spark))).collect()}
+          for r in markets.market_entry_exit(fare_products(sample(spark))).collect()}
     assert ev == {("1_2", "AA", 2): "exit", ("2_1", "DL", 2): "entry"}
 
 

@@ -33,7 +33,7 @@ def test_write_table_once(spark, tmp_path):
     assert spark.read.parquet(path).count() == 5
 
 
-def test_landing_and_panel_outputs_rerun_write_nothing(spark, sf001, tmp_path):
+def test_landing_reruns_write_nothing(spark, sf001, tmp_path):
     from skyfare.plans import outputs
     out = str(tmp_path / "out")
     first = outputs.land_all(spark, sf001, out)
@@ -41,10 +41,5 @@ def test_landing_and_panel_outputs_rerun_write_nothing(spark, sf001, tmp_path):
     assert outputs.land_all(spark, sf001, out).count() == 0
     landed = spark.read.parquet(f"{out}/fare_markets")
     assert landed.count() == spark.read.parquet(f"{sf001}/fare_markets.parquet").count()
-    built = outputs.build_panel(spark, sf001, out)
-    assert built.where("output = 'products'").count() >= 16
-    assert outputs.build_panel(spark, sf001, out).count() == 0
-    from skyfare import jobs
-    assert spark.read.parquet(f"{out}/panel").count() == jobs.products(spark, sf001).count()
     counts = {r["reason"]: r["n_rows"] for r in outputs.validate_and_split(spark, sf001, out).collect()}
     assert sum(counts.values()) == landed.count()

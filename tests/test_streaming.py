@@ -6,6 +6,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from skyfare.plans.products import fare_products
 from skyfare.plans import panel, quality
 from skyfare.streaming import jobs as stream_jobs
 
@@ -41,7 +42,7 @@ def test_fare_products_stream_equals_batch(spark, sf001, tmp_path):
         shutil.copy(os.path.join(src, p), live / p)
     out = stream_jobs.run_fare_products(spark, str(live), fares.schema, work)
     again = stream_jobs.run_fare_products(spark, str(live), fares.schema, work)
-    want = _rows(panel.fare_products(fares), cols)
+    want = _rows(fare_products(fares), cols)
     assert _rows(out, cols) == want
     assert _rows(again, cols) == want
 
