@@ -145,6 +145,7 @@ def summed(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordB
 def phrase_counts(docs: DataFrame, text_col: str = "text", group: Column | None = None, longest: int = 3,
                   least: int = 10) -> DataFrame:
     """``(grp, phrase, words, n)``: every word, and every phrase of up to ``longest`` words that occurs ``least`` times."""
+    # Counts take a few times the room of the text they are from, so they are dealt into more tasks.
     lists = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def each(batches):
@@ -159,7 +160,7 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", group: Column | None
     group = F.lit("") if group is None else group.cast("string")
     total = (docs.select(group.alias("grp"), F.col(text_col).cast("string").alias("text"))
              .mapInArrow(each, "list long, grp string, phrases string, counts array<long>")
-             .repartition("list").mapInArrow(lambda b: summed(b, least), "grp string, phrase string, n long")
+             .repartition(lists, "list").mapInArrow(lambda b: summed(b, least), "grp string, phrase string, n long")
              .groupBy("grp", "phrase").agg(F.sum("n").alias("n")).withColumn("words", F.size(F.split("phrase", " "))))
     return total.where((F.col("words") == 1) | (F.col("n") >= least)).select("grp", "phrase", "words", "n")
 
