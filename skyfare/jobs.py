@@ -391,8 +391,16 @@ def traffic_code_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- demand -------------------------------------------------------------------------------
 
+def demand_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.demand_rows(full_panel(spark, data_dir), fare_instruments(spark, data_dir), market_sizes(spark, data_dir))
+
+
 def logit_demand_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand.logit_demand_fit(full_panel(spark, data_dir))
+    return demand.logit_demand_fit(demand_rows(spark, data_dir))
+
+
+def random_coefficient_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.random_coefficient_demand(demand_rows(spark, data_dir))
 
 
 def fare_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:

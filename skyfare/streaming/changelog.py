@@ -1,61 +1,39 @@
-"""Exactly-once change tables for streaming aggregations.
+"""Exactly-once writing of micro-batches, without running state.
 
-A streaming aggregation in ``update`` mode emits, per micro-batch, the new
-cumulative value of every key the batch touched. ``write_batch`` stores each
-micro-batch under its own ``batch_id=N`` folder with overwrite, so a batch
+Each micro-batch is reduced to partial aggregates that can be added up in any
+order, and stored under its own ``batch_id=N`` folder with overwrite: a batch
 replayed after a failure replaces its first attempt instead of adding to it.
-``current_rows`` reads the table and keeps, per key, the row of the latest
-batch: the current value of every key.
+Readers combine the batches. Nothing is kept in a state store, so a late row
+costs no more than any other, and history does not slow a stream down.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+Write = Callable[[DataFrame, int], None]
 
-def batch_writer(target: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each micro-batch to ``target/batch_id=N``."""
 
+def batch_writer(target: str, reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> Write:
+    """A ``foreachBatch`` function writing each micro-batch, reduced, to ``target/batch_id=N``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        reduce(batch).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
     return write
 
 
-def current_rows(spark: SparkSession, target: str, keys: Sequence[str]) -> DataFrame:
-    """The latest emitted row of every key (NULL key values compare equal)."""
-    rows = spark.read.parquet(target)
-    w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.desc("batch_id"))
-    return (rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .drop("_rn", "batch_id"))
+def read_batches(spark: SparkSession, target: str) -> DataFrame:
+    """What all micro-batches left at ``target``."""
+    return spark.read.parquet(target).drop("batch_id")
 
 
-# State store kept on local disk of each executor and snapshotted to the checkpoint:
-# state larger than memory (one row per key ever seen) stays off the JVM heap.
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Select the RocksDB state store unless the session names a provider of its own.
-
-    The provider is recorded in a query's checkpoint at its first run, so this
-    only affects queries started afresh.
-    """
-    current = spark.conf.get(STATE_PROVIDER_CONF, None)
-    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
-
-
-def run_available(stream: DataFrame, target: str, checkpoint: str, output_mode: str = "update") -> None:
+def run_available(stream: DataFrame, write: Write, checkpoint: str) -> None:
     """Process everything that has arrived, then stop (restartable from ``checkpoint``)."""
-    use_rocksdb_state(stream.sparkSession)
-    q = (stream.writeStream.outputMode(output_mode)
-         .option("checkpointLocation", checkpoint)
-         .foreachBatch(batch_writer(target))
+    q = (stream.writeStream.option("checkpointLocation", checkpoint)
+         .foreachBatch(write)
          .trigger(availableNow=True)
          .start())
     q.awaitTermination()
@@ -70,11 +48,12 @@ def file_stream(spark: SparkSession, source_dir: str, schema, max_files_per_trig
             .parquet(source_dir))
 
 
-def compact(spark: SparkSession, target: str, keys: Sequence[str], dest: str) -> DataFrame:
-    """Write the current row of every key as one plain table at ``dest`` and return it.
+def compact(spark: SparkSession, target: str, combine: Callable[[DataFrame], DataFrame], dest: str) -> DataFrame:
+    """Write all batches, combined, as the first batch of a new table ``dest``, and return it.
 
-    A change table gains one folder per micro-batch; compacting it now and then
-    keeps the reads of ``current_rows`` short. ``dest`` must be a new path.
+    A table gains one folder per micro-batch; compacting it now and then keeps
+    reading short. Later batches go on under their own numbers.
     """
-    current_rows(spark, target, keys).write.mode("errorifexists").parquet(dest)
-    return spark.read.parquet(dest)
+    last = spark.read.parquet(target).agg(F.max("batch_id")).first()[0]
+    combine(read_batches(spark, target)).write.mode("errorifexists").parquet(f"{dest}/batch_id={last}")
+    return read_batches(spark, dest)

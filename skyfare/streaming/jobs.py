@@ -1,11 +1,9 @@
 """Streaming jobs over arriving fare and segment files.
 
-All three keep their running state in Structured Streaming's state store
-(checkpointed under the given folder), use no watermark because late rows
-must still count in their own period, and write through the exactly-once
-change tables of ``skyfare.streaming.changelog``. Each ``run_*`` processes
-everything that has arrived and stops; running it again later continues from
-the checkpoint without losing or double-counting rows.
+No job keeps running state or a watermark: late rows count in their own period
+like any other. Each ``run_*`` processes everything that has arrived and stops;
+running it again later continues from the checkpoint without losing or
+double-counting rows.
 """
 
 from __future__ import annotations
@@ -13,82 +11,69 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfare.operators.quantiles import weighted_lower_median
-from skyfare.plans.panel import PRODUCT_KEY, keyed_fares
-from skyfare.plans.quality import SEGMENT_GRAIN, SEGMENT_ORDER
-from skyfare.streaming.changelog import current_rows, file_stream, run_available
+from skyfare.plans.products import KEY, product_counts, products_from_counts
+from skyfare.plans.quality import latest_per_grain
+from skyfare.plans.storage import path_exists
+from skyfare.plans.store import replace_periods
+from skyfare.session import stored
+from skyfare.streaming.changelog import batch_writer, file_stream, read_batches, run_available
 
-FARE_WEIGHT_KEY = PRODUCT_KEY + ["fare"]
-LOAD_KEY = ["source_file", "year", "quarter"]
+#: Target tables of upserts are stored, and rewritten, by month.
+MONTH = ["year", "month"]
 
 
 def _paths(work_dir: str, name: str) -> tuple[str, str]:
     return f"{work_dir}/{name}/table", f"{work_dir}/{name}/checkpoint"
 
 
-def fare_weights(fares: DataFrame) -> DataFrame:
-    """Per product and fare value: passengers, fare x passengers and records (state rows).
-
-    Keeping weights per distinct fare is what lets the passenger-weighted
-    median be updated exactly as rows arrive.
-    """
-    return (keyed_fares(fares).groupBy(*FARE_WEIGHT_KEY)
-            .agg(F.sum("passengers").alias("w"),
-                 F.sum(F.col("fare") * F.col("passengers")).alias("fw"),
-                 F.count(F.lit(1)).alias("n")))
-
-
-def products_from_weights(weights: DataFrame) -> DataFrame:
-    """Products out of the per-fare weights: passengers, weighted median and mean, records."""
-    stats = (weights.groupBy(*PRODUCT_KEY)
-             .agg(F.sum("w").alias("passengers"),
-                  F.try_divide(F.sum("fw"), F.sum("w")).alias("avg_fare"),
-                  F.sum("n").cast("bigint").alias("n_itineraries")))
-    med = weighted_lower_median(weights, PRODUCT_KEY, "fare", "w", out="wtd_median_fare")
-    return (stats.join(med, PRODUCT_KEY, "left")
-            .select("year", "quarter", "market_id", "op_carrier", "n_connections", "passengers",
-                    "wtd_median_fare", "avg_fare", "n_itineraries"))
+def combined_counts(counts: DataFrame) -> DataFrame:
+    """Product counts of several batches, added up."""
+    return (counts.groupBy(*KEY, "n_connections", "measure", "value")
+            .agg(F.sum("n").alias("n"), F.sum("passengers").alias("passengers")))
 
 
 def run_fare_products(spark: SparkSession, source_dir: str, schema, work_dir: str) -> DataFrame:
-    """Bring the product table up to date with every fare file in ``source_dir``."""
-    table, ckpt = _paths(work_dir, "fare_products")
-    run_available(fare_weights(file_stream(spark, source_dir, schema)), table, ckpt)
-    return products_from_weights(current_rows(spark, table, FARE_WEIGHT_KEY))
+    """Bring the product table up to date with every fare file in ``source_dir``.
 
-
-def _latest_submission(segments: DataFrame) -> DataFrame:
-    rest = [c for c in segments.columns if c not in SEGMENT_GRAIN and c not in SEGMENT_ORDER]
-    packed = F.struct(*[F.col(c) for c in SEGMENT_ORDER + rest])
-    return segments.groupBy(*SEGMENT_GRAIN).agg(F.max(packed).alias("_w"))
+    Each micro-batch leaves its product counts; products follow from all of them
+    exactly as from one batch job.
+    """
+    table, checkpoint = _paths(work_dir, "fare_products")
+    run_available(file_stream(spark, source_dir, schema), batch_writer(table, product_counts), checkpoint)
+    products = products_from_counts(read_batches(spark, table))
+    products.write.mode("overwrite").partitionBy("year", "quarter").parquet(f"{work_dir}/fare_products/products")
+    return products
 
 
 def run_segment_upsert(spark: SparkSession, source_dir: str, schema, work_dir: str) -> DataFrame:
-    """Merge arriving segment submissions so each grain keeps its latest submission.
+    """Merge arriving segment submissions into a table that holds each segment's latest one.
 
-    The state keeps, per grain, the greatest ``(loaded_at, source_file,
-    passengers, ...)`` seen so far; the result does not depend on batch
-    boundaries or arrival order, and re-applying rows changes nothing.
+    A micro-batch rewrites the months it touches. The latest submission is the
+    same whatever the batch boundaries, and merging rows again changes nothing.
     """
-    table, ckpt = _paths(work_dir, "segment_upsert")
-    stream = file_stream(spark, source_dir, schema)
-    run_available(_latest_submission(stream), table, ckpt)
-    merged = current_rows(spark, table, SEGMENT_GRAIN)
-    cols = [c for c in schema.fieldNames()]
-    rest = [c for c in cols if c not in SEGMENT_GRAIN]
-    return merged.select(*SEGMENT_GRAIN, *[F.col(f"_w.{c}").alias(c) for c in rest]).select(*cols)
+    table, checkpoint = _paths(work_dir, "segment_upsert")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        new = latest_per_grain(batch)
+        if path_exists(session, table):
+            months = F.broadcast(new.select(*MONTH).distinct())
+            old = session.read.schema(schema).parquet(table).select(*new.columns).join(months, MONTH, "left_semi")
+            new = latest_per_grain(old.select(*new.columns).unionByName(new))
+        # Merged aside first, as the months read are those replaced.
+        replace_periods(stored(new, "segment-upsert"), table, MONTH)
+
+    run_available(file_stream(spark, source_dir, schema), merge, checkpoint)
+    return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())
 
 
 def run_load_monitor(spark: SparkSession, source_dir: str, schema, work_dir: str) -> DataFrame:
     """Per arriving source file: rows, distinct periods and first and last load times."""
-    table, ckpt = _paths(work_dir, "load_monitor")
-    stream = file_stream(spark, source_dir, schema)
-    per_period = (stream.groupBy(*LOAD_KEY)
-                  .agg(F.count(F.lit(1)).alias("n"), F.min("loaded_at").alias("first"),
-                       F.max("loaded_at").alias("last")))
-    run_available(per_period, table, ckpt)
-    cur = current_rows(spark, table, LOAD_KEY)
-    return (cur.groupBy("source_file")
-            .agg(F.sum("n").cast("bigint").alias("n_rows"),
-                 F.count(F.lit(1)).cast("bigint").alias("n_periods"),
+    table, checkpoint = _paths(work_dir, "load_monitor")
+    key = ["source_file", "year", "quarter"]
+    seen = lambda batch: batch.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.min("loaded_at").alias("first"),
+                                                 F.max("loaded_at").alias("last"))
+    run_available(file_stream(spark, source_dir, schema), batch_writer(table, seen), checkpoint)
+    return (read_batches(spark, table).groupBy("source_file")
+            .agg(F.sum("n").alias("n_rows"), F.countDistinct("year", "quarter").alias("n_periods"),
                  F.min("first").alias("first_loaded_at"), F.max("last").alias("last_loaded_at")))

@@ -33,7 +33,7 @@ def test_fare_products_stream_equals_batch(spark, sf001, tmp_path):
     live.mkdir()
     work = str(tmp_path / "work")
     cols = ["year", "quarter", "market_id", "op_carrier", "n_connections", "passengers", "wtd_median_fare",
-            "n_itineraries"]
+            "p10_fare", "mkt_miles", "n_itineraries", "is_lcc"]
     # The first run sees the first files only; the second run picks up the rest.
     for p in parts[:3]:
         shutil.copy(os.path.join(src, p), live / p)
@@ -52,6 +52,7 @@ def test_segment_upsert_stream_equals_batch(spark, sf001, tmp_path):
     src = str(tmp_path / "seg")
     seg.orderBy(F.desc("loaded_at")).repartition(4).write.parquet(src)
     out = stream_jobs.run_segment_upsert(spark, src, seg.schema, str(tmp_path / "w"))
+    assert out.schema.names == seg.schema.names
     cols = quality.SEGMENT_GRAIN + ["passengers", "seats", "loaded_at", "source_file"]
     assert _rows(out, cols) == _rows(quality.latest_per_grain(seg), cols)
 
@@ -70,12 +71,16 @@ def test_load_monitor_counts_late_rows(spark, tmp_path):
     assert [tuple(r) for r in out2.collect()] == [("f1", 4, 3, t, t + dt.timedelta(days=200))]
 
 
-def test_compact_keeps_latest_row_per_key(spark, tmp_path):
-    from skyfare.streaming.changelog import batch_writer, compact
-    target = str(tmp_path / "changes")
-    write = batch_writer(target)
-    write(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), 0)
-    write(spark.createDataFrame([("a", 5)], "k string, v int"), 1)
-    write(spark.createDataFrame([("a", 5)], "k string, v int"), 1)  # a replayed batch replaces itself
-    out = compact(spark, target, ["k"], str(tmp_path / "compact"))
-    assert sorted(tuple(r) for r in out.select("k", "v").collect()) == [("a", 5), ("b", 2)]
+def test_compacted_counts_give_the_same_products(spark, sf001, tmp_path):
+    from skyfare.plans.products import product_counts, products_from_counts
+    from skyfare.streaming.changelog import batch_writer, compact, read_batches
+    fares = spark.read.parquet(f"{sf001}/fare_markets.parquet")
+    target = str(tmp_path / "counts")
+    write = batch_writer(target, product_counts)
+    write(fares.where("quarter < 3"), 0)
+    write(fares.where("quarter >= 3"), 1)
+    write(fares.where("quarter >= 3"), 1)  # a replayed batch replaces itself
+    small = compact(spark, target, stream_jobs.combined_counts, str(tmp_path / "compact"))
+    assert small.count() <= read_batches(spark, target).count()
+    cols = ["year", "quarter", "market_id", "op_carrier", "n_connections", "passengers", "p10_fare"]
+    assert _rows(products_from_counts(small), cols) == _rows(fare_products(fares), cols)
