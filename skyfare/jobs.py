@@ -343,7 +343,7 @@ def archive_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_aircraft_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return files.aircraft_type_lookup(files.accepted_payloads(raw_files(spark, data_dir)))
+    return filings.land_aircraft_lookup(files.accepted_payloads(raw_files(spark, data_dir)))
 
 
 def code_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skyfare import constants as C
 from skyfare.functions.columns import round_half_even, safe_ratio
-from skyfare.sources.archives import archive_table, typed_rows
+from skyfare.sources.archives import archive_table, typed, typed_rows
 from skyfare.sources.workbooks import newest_table, workbook_tables
 
 # Landed columns of segment traffic and their types, in order.
@@ -96,38 +96,56 @@ def schedule_columns(schedule: str) -> list[str]:
     return [*FILING_FIELDS, *SCHEDULE_AMOUNTS[schedule], *ratio]
 
 
-def lookup_cells(text: str, missing: Sequence[str]) -> list[tuple[int, str, str | None]]:
-    """``(row number, column name, value)`` of a comma or tab separated file with a header."""
+def lookup_cells(text: str, missing: Sequence[str]) -> list[tuple[int, int, str, str | None]]:
+    """``(row number, place, column name, value)`` of a comma or tab separated file with a header."""
     lines = io.StringIO(text, newline="")
     commas = len(next(csv.reader([text.split("\n", 1)[0].rstrip("\r")]), [])) > 1
     rows = [r for r in csv.reader(lines, delimiter="," if commas else "\t") if len(r) > 1 or "".join(r).strip()]
     if not rows:
         return []
     names = [h.strip().upper().replace(" ", "_") for h in rows[0]]
-    return [(n, name, None if value in missing else value) for n, row in enumerate(rows[1:], start=1)
-            for name, value in zip(names, row + [""] * len(names))]
+    return [(n, place, name, None if value in missing else value) for n, row in enumerate(rows[1:], start=1)
+            for place, (name, value) in enumerate(zip(names, row + [""] * len(names)))]
 
 
-def land_code_lookups(payloads: DataFrame, folder: str = "lookups/", encoding: str = "iso-8859-1",
-                      missing: Sequence[str] = ("", "NA", "N/A", "NULL", "NaN", "nan")) -> DataFrame:
+def delimited_cells(payloads: DataFrame, encoding: str = "iso-8859-1",
+                    missing: Sequence[str] = ("", "NA", "N/A", "NULL", "NaN", "nan")) -> DataFrame:
+    """``(path, row_no, place, column_name, value)``: every cell of each comma or tab separated payload."""
+    def each(batches):
+        for b in batches:
+            for path, content in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
+                cells = lookup_cells((content or b"").decode(encoding, "replace"), missing)
+                numbers, places, names, values = zip(*cells) if cells else ([], [], [], [])
+                yield pa.RecordBatch.from_arrays([pa.array([path] * len(cells), pa.string()), pa.array(numbers, pa.int32()),
+                                                  pa.array(places, pa.int32()), pa.array(names, pa.string()), pa.array(values, pa.string())],
+                                                 ["path", "row_no", "place", "column_name", "value"])
+
+    return payloads.select("path", "content").mapInArrow(each, "path string, row_no int, place int, column_name string, value string")
+
+
+def land_code_lookups(payloads: DataFrame, folder: str = "lookups/") -> DataFrame:
     """``(lookup, row_no, column_name, value)``: every cell of each lookup file under ``folder``.
 
     A lookup is called like its file. Files are comma or tab separated and differ
     in their columns, so the common table is long; ``lookup_table`` makes one
     lookup wide again.
     """
-    def each(batches):
-        for b in batches:
-            for name, content in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
-                cells = lookup_cells((content or b"").decode(encoding), missing)
-                numbers, names, values = zip(*cells) if cells else ([], [], [])
-                yield pa.RecordBatch.from_arrays([pa.array([name] * len(cells), pa.string()), pa.array(numbers, pa.int32()),
-                                                  pa.array(names, pa.string()), pa.array(values, pa.string())],
-                                                 ["lookup", "row_no", "column_name", "value"])
-
     name = F.regexp_replace(F.regexp_extract("path", "([^/]*)$", 1), r"\.[^.]*$", "")
-    files = payloads.where(F.col("path").startswith(folder)).select(name.alias("lookup"), "content")
-    return files.mapInArrow(each, "lookup string, row_no int, column_name string, value string")
+    return delimited_cells(payloads.where(F.col("path").startswith(folder))).select(name.alias("lookup"), "row_no", "column_name", "value")
+
+
+def land_aircraft_lookup(payloads: DataFrame) -> DataFrame:
+    """Aircraft types of the lookup files named for them: every row, its code as text and as number, and all further columns.
+
+    ``aircraft_type`` is NULL where the code is not a whole number.
+    """
+    named = F.lower(F.regexp_extract("path", "([^/]*)$", 1))
+    cells = delimited_cells(payloads.where(named.contains("aircraft") & named.rlike(r"\.(csv|tsv|txt)$")), "utf-8")
+    rows = cells.groupBy("path", "row_no").agg(
+        F.max(F.when(F.col("place") == 0, F.col("value"))).alias("code"),
+        F.max(F.when(F.col("place") == 1, F.col("value"))).alias("description"),
+        F.map_from_entries(F.array_sort(F.collect_list(F.when(F.col("place") > 1, F.struct("column_name", "value"))))).alias("more"))
+    return rows.select("path", "row_no", "code", typed(F.col("code"), "int").alias("aircraft_type"), "description", "more")
 
 
 def lookup_table(cells: DataFrame, lookup: str, columns: Sequence[str]) -> DataFrame:

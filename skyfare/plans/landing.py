@@ -70,15 +70,15 @@ def _typed(c: str, t: str, source_type: str) -> Column:
     if t == "double":
         return nan_to_null(col.cast("double")) if floating else col.cast("double")
     if t in ("tinyint", "smallint", "int", "bigint") and floating:
-        # Whole numbers held as doubles; NaN has no integer value.
-        return F.when(~F.isnan(col), col).cast(t)
+        # Whole numbers held as doubles; NaN and fractions have no integer value.
+        return F.when(~F.isnan(col) & (col == F.floor(col)), col).cast(t)
     # Integer to integer casts stay exact (a 17-digit id does not survive a trip through double).
     return col.cast(t)
 
 
 def project_renamed(df: DataFrame, spec: Sequence[tuple[str, str, str]],
                     domestic: Sequence[str] | None = None) -> DataFrame:
-    """Select, rename and type the listed columns; NaN becomes NULL.
+    """Select, rename and type the listed columns; NaN becomes NULL, and so does a column that ``df`` lacks.
 
     ``domestic`` (off by default) keeps only rows whose origin and destination
     countries are in the list; it is applied before the projection drops them.
@@ -87,7 +87,7 @@ def project_renamed(df: DataFrame, spec: Sequence[tuple[str, str, str]],
         df = df.where(F.col("origin_country").isin(list(domestic))
                       & F.col("dest_country").isin(list(domestic)))
     types = dict(df.dtypes)
-    return df.select(*[_typed(src, t, types[src]).alias(name) for name, src, t in spec])
+    return df.select(*[(_typed(src, t, types[src]) if src in types else F.lit(None).cast(t)).alias(name) for name, src, t in spec])
 
 
 def land_fare_markets(fares: DataFrame, domestic: Sequence[str] | None = None) -> DataFrame:
@@ -254,12 +254,18 @@ def unwritten_periods(landed: DataFrame, written: DataFrame,
     return landed.join(F.broadcast(written.select(*keys).distinct()), list(keys), "left_anti")
 
 
-def narrow_integer_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Cast each integer column to the narrowest type holding all its values.
+def narrow_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Cast each number column to the narrowest type that holds all its values unchanged.
 
-    The widths are decided over the whole table in one aggregation; only one
-    row per column (name, type) comes back to the driver.
+    Integers get the narrowest integer type, doubles become floats where every
+    value survives it. The whole table decides, in one aggregation per kind; only
+    one row per column comes back to the driver.
     """
-    widths = {r["column_name"]: r["narrow_type"] for r in column_widths(df, columns).collect()}
-    return df.select(*[F.col(c).cast(widths[c]).alias(c) if widths.get(c) else F.col(c)
-                       for c in df.columns])
+    wanted = df.columns if columns is None else list(columns)
+    whole = [c for c in integer_columns(df) if c in wanted]
+    types = {r["column_name"]: r["narrow_type"] for r in column_widths(df, whole).collect()} if whole else {}
+    doubles = [name for name, t in df.dtypes if t == "double" and name in wanted]
+    if doubles:
+        fits = df.agg(*[F.min(F.col(c).cast("float").cast("double") == F.col(c)).alias(c) for c in doubles]).first()
+        types |= {c: "float" for c in doubles if fits[c]}
+    return df.select(*[F.col(c).cast(types[c]).alias(c) if types.get(c) else F.col(c) for c in df.columns])

@@ -68,10 +68,11 @@ def land_all(spark: SparkSession, data_dir: str, out_dir: str, force: bool = Fal
                      ("jet_fuel", jobs.land_jet_fuel(spark, data_dir)),
                      ("cpi", jobs.land_cpi(spark, data_dir))):
         write_table(df, f"{out_dir}/{name}", force)
-    # The fuel plausibility check only warns: one row per year comes back to the driver.
-    for row in jobs.fuel_price_check(spark, data_dir).where("suspicious").collect():
-        log.warning("fuel filings %s: median cost per gallon %s is implausible", row["year"],
-                    row["median_cpg"])
+    prices = jobs.fuel_price_check(spark, data_dir)
+    store_whole(prices, f"{out_dir}/fuel_price_check")
+    for row in prices.collect():  # one row per year
+        log.log(logging.WARNING if row["suspicious"] else logging.INFO, "fuel filings %s: median cost per gallon %s", row["year"],
+                row["median_cpg"])
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
@@ -90,6 +91,13 @@ def validate_and_split(spark: SparkSession, data_dir: str, out_dir: str) -> Data
                                                  .withColumn("reason", F.lit(None).cast("string"))))
 
 
+def store_cleaned(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Store fare records without repeats, segments with their latest submission only, and the panel by airport."""
+    store_whole(jobs.dedupe_fare_markets(spark, data_dir), f"{out_dir}/fare_markets_distinct", PERIOD)
+    store_whole(jobs.merge_segment_revisions(spark, data_dir), f"{out_dir}/segment_traffic_latest", ["year", "month"])
+    store_whole(jobs.analysis_panel_with_hubs(spark, data_dir), f"{out_dir}/analysis_panel_with_hubs", PERIOD)
+
+
 def land_archives(spark: SparkSession, data_dir: str, out_dir: str, force: bool = False) -> DataFrame:
     """Land segment traffic and financial filings straight from their fetched archives.
 

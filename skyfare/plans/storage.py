@@ -60,7 +60,8 @@ def write_periods(df: DataFrame, path: str, keys: Sequence[str], force: bool = F
         for k, v in zip(keys, values):
             match = match & (F.col(k).isNull() if v is None else (F.col(k) == F.lit(v)))
         cond = cond | match
-    (df.where(cond).write.mode("overwrite")
+    # Rows of a period meet in few tasks before they are written, or every task would leave a small file in every period.
+    (df.where(cond).hint("rebalance", *keys).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("compression", compression)
      .partitionBy(*keys)

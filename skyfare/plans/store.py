@@ -45,7 +45,7 @@ def in_periods(keys: Sequence[str], periods: Sequence[tuple]) -> Column:
 
 def replace_periods(table: DataFrame, path: str, keys: Sequence[str], empty: Sequence[tuple] = ()) -> None:
     """Write the periods in ``table`` over those stored, and leave the periods ``empty`` without rows."""
-    table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+    table.hint("rebalance", *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
     nothing = table.sparkSession.createDataFrame([], table.drop(*keys).schema)
     for period in empty:
         folder = "/".join(f"{k}={v}" for k, v in zip(keys, period))
@@ -80,6 +80,7 @@ def read_stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
 
 def store_whole(table: DataFrame, path: str, keys: Sequence[str] = ()) -> None:
     """Write ``table`` in place of all that is stored at ``path``."""
+    table = table.hint("rebalance", *keys) if keys else table
     table.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*keys).parquet(path)
 
 
@@ -159,5 +160,7 @@ def refresh_fare_products(fetches: DataFrame, store: str) -> DataFrame:
         built = fare_products(rows).join(F.broadcast(at), PERIOD)
         replace_periods(built.select(*PRODUCT_COLUMNS, "rebuilt_at"), products, PERIOD, [p for p in times if p not in filled])
     found.write.mode("append").parquet(judged)
+    if not path_exists(spark, products):  # no usable fetch so far
+        return fare_products(fetched_fares(fetches, current).select(*FARE_COLUMNS)).withColumn("rebuilt_at", F.lit(None).cast("timestamp"))
     stored = spark.read.parquet(products)
     return stored.select(F.col("year").cast("smallint"), F.col("quarter").cast("tinyint"), *PRODUCT_COLUMNS[2:], "rebuilt_at")

@@ -2,19 +2,17 @@
 
 Fingerprints, payload checks and change detection are built-in binary
 expressions (``sha2``, ``substring``, ``hex``) evaluated inside the JVM.
-Only reading inside an archive or workbook needs Python: those functions run
+Only reading inside an archive needs Python: those functions run
 per payload in ``mapInPandas`` tasks, so every archive is opened by the task
-that holds it and only small results (member names, counts, header fields,
-text lines) come back as rows.
+that holds it and only small results (member names, counts, header fields)
+come back as rows. Whole tables are read by ``skyfare.sources.archives`` and
+``skyfare.sources.workbooks``.
 """
 
 from __future__ import annotations
 
 import io
-import re
-import xml.etree.ElementTree as ET
 import zipfile
-import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyfare import constants as C
+from skyfare.sources.archives import UNREADABLE
 
 
 def _ends_with(path: Column, suffix: str) -> Column:
@@ -81,38 +80,26 @@ def changed_files(raw: DataFrame, by: str = "sha256") -> DataFrame:
 MEMBER_SCHEMA = "path string, member string, n_rows bigint, error string, header array<string>"
 
 
-def _count_data_lines(stream) -> tuple[int, list[str]]:
-    """Lines after the header, trailing empty lines left out; also the header fields."""
-    header: list[str] | None = None
-    n = 0
-    blank_run = 0
-    for raw_line in stream:
-        line = raw_line.rstrip(b"\r\n")
-        if header is None:
-            text = line.decode("utf-8-sig", errors="replace")
-            header = [f.strip() for f in text.split(",")]
-            continue
-        if line.strip() == b"":
-            blank_run += 1
-            continue
-        n += 1 + blank_run
-        blank_run = 0
-    return n, header or []
-
-
-# What zipfile raises for archives that are cut off, damaged inside, encrypted or oddly compressed.
-UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, ValueError, OSError, RuntimeError)
+def count_data_lines(stream) -> tuple[int, list[str]]:
+    """Lines after the header, trailing blank lines left out; also the header fields."""
+    header = stream.readline().decode("utf-8-sig", errors="replace").rstrip("\r\n").split(",")
+    ended, lines = 0, 0
+    while block := stream.read(1 << 20):
+        content = block.rstrip()
+        if content:
+            lines = ended + content.count(b"\n") + 1
+        ended += block.count(b"\n")
+    return lines, [field.strip() for field in header]
 
 
 def _describe_archive(path: str, content: bytes) -> dict:
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
-        names = [i.filename for i in zf.infolist()]
-        member = next((n for n in names if n.lower().endswith(".csv")), None)
+        member = next((n for n in zf.namelist() if n.lower().endswith(".csv")), None)
         if member is None:
             return {"path": path, "member": None, "n_rows": None, "error": "no_csv", "header": None}
         with zf.open(member) as fh:
-            n, header = _count_data_lines(fh)
+            n, header = count_data_lines(fh)
     except UNREADABLE:
         return {"path": path, "member": None, "n_rows": None, "error": "not_zip", "header": None}
     return {"path": path, "member": member, "n_rows": n, "error": None, "header": header}
@@ -132,7 +119,7 @@ def describe_archives(raw: DataFrame) -> DataFrame:
     ``.csv`` in any case. ``error`` is ``not_zip`` for unreadable archives and
     ``no_csv`` when no member qualifies.
     """
-    zips = raw.where(_ends_with(F.col("path"), ".zip")).select("path", "content")
+    zips = raw.where(F.col("path").endswith(".zip")).select("path", "content")
     return zips.mapInPandas(_describe_batches, MEMBER_SCHEMA)
 
 
@@ -145,197 +132,3 @@ def archive_headers(described: DataFrame) -> DataFrame:
     return (described.where(F.col("error").isNull())
             .select("path", F.posexplode("header").alias("position", "column"))
             .select("path", F.col("position").cast("int"), "column"))
-
-
-LINE_SCHEMA = "path string, member string, line_no bigint, line string"
-
-
-def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        for p, c in zip(pdf["path"], pdf["content"]):
-            info = _describe_archive(p, bytes(c) if c is not None else b"")
-            if info["error"] is not None:
-                continue
-            zf = zipfile.ZipFile(io.BytesIO(bytes(c)))
-            out_paths, out_lines, out_nos = [], [], []
-            with zf.open(info["member"]) as fh:
-                for no, raw_line in enumerate(fh, start=1):
-                    out_paths.append(p)
-                    out_nos.append(no)
-                    out_lines.append(raw_line.rstrip(b"\r\n").decode("latin-1"))
-                    if len(out_lines) >= 100_000:
-                        yield pd.DataFrame({"path": out_paths, "member": info["member"],
-                                            "line_no": out_nos, "line": out_lines})
-                        out_paths, out_lines, out_nos = [], [], []
-            if out_lines:
-                yield pd.DataFrame({"path": out_paths, "member": info["member"],
-                                    "line_no": out_nos, "line": out_lines})
-
-
-def archive_lines(raw: DataFrame) -> DataFrame:
-    """Text lines of each archive's chosen CSV member, streamed in bounded batches."""
-    zips = raw.where(_ends_with(F.col("path"), ".zip")).select("path", "content")
-    return zips.mapInPandas(_member_lines, LINE_SCHEMA)
-
-
-# Text that stands for a missing value in delimited files.
-MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "-", "(X)")
-
-
-def header_separator(header: Column, candidates: tuple[str, ...] = (",", "\t")) -> Column:
-    """The first candidate delimiter that splits ``header`` into more than one field."""
-    out = F.lit(candidates[0])
-    for sep in reversed(candidates):
-        out = F.when(F.size(F.split(header, re.escape(sep))) > 1, F.lit(re.escape(sep))).otherwise(out)
-    return out
-
-
-def bind_by_header(lines: DataFrame, columns: list[str], sep: str | None = None) -> DataFrame:
-    """Delimited lines -> one text column per requested name, bound by each file's header.
-
-    Every file is split by its own first line, so files whose columns come in
-    another order still land each value under its name. ``sep=None`` picks,
-    per file, the first of comma and tab that splits its header. A name a file
-    lacks is NULL there; missing-value tokens become NULL.
-    """
-    keys = ["path"]
-    heads = lines.where(F.col("line_no") == 1).select(*keys, F.col("line").alias("_header"))
-    heads = heads.withColumn("_sep", header_separator(F.col("_header")) if sep is None
-                             else F.lit(re.escape(sep)))
-    heads = heads.select(*keys, "_sep", F.transform(F.split("_header", F.col("_sep")),
-                                                    lambda x: F.upper(F.trim(x))).alias("_h"))
-    body = lines.where(F.col("line_no") > 1).join(heads, keys)
-    split = F.split(F.col("line"), F.col("_sep"))
-    out = [F.col("path"), F.col("line_no")]
-    for name in columns:
-        pos = F.array_position(F.col("_h"), name.upper())
-        value = F.when(pos > 0, F.trim(F.element_at(split, pos.cast("int"))))
-        out.append(F.when(~value.isin(list(MISSING_TOKENS)), value).alias(name))
-    return body.select(*out)
-
-
-# ---- plain delimited lookups --------------------------------------------------------------
-
-def delimited_text_rows(raw: DataFrame, suffixes: tuple[str, ...] = (".tsv", ".csv", ".txt")) -> DataFrame:
-    """Lines of plain-text payloads as ``(path, line_no, line)``; line 1 is the header."""
-    cond = F.lit(False)
-    for s in suffixes:
-        cond = cond | _ends_with(F.col("path"), s)
-    text = F.decode(F.col("content"), "UTF-8")
-    return (raw.where(cond)
-            .select("path", F.posexplode(F.split(F.regexp_replace(text, "\r", ""), "\n"))
-                    .alias("_i", "line"))
-            .select("path", (F.col("_i") + 1).cast("long").alias("line_no"), "line")
-            .where(F.trim(F.col("line")) != ""))
-
-
-def aircraft_type_lookup(raw: DataFrame) -> DataFrame:
-    """Aircraft type code -> description from comma or tab delimited lookup files.
-
-    The delimiter of each file is decided from its header line: a tab when the
-    header has one, else a comma. Codes that are not whole numbers are dropped.
-    """
-    lines = delimited_text_rows(raw).where(F.lower(F.col("path")).contains("aircraft"))
-    heads = (lines.where(F.col("line_no") == 1)
-             .select("path", F.when(F.col("line").contains("\t"), F.lit("\t")).otherwise(F.lit(","))
-                     .alias("_sep")))
-    body = lines.where(F.col("line_no") > 1).join(heads, "path")
-    parts = F.split(F.col("line"), F.col("_sep"), 2)
-    code = F.trim(F.get(parts, 0))
-    return (body.select("path", F.when(code.rlike(r"^\d+$"), code.cast("int")).alias("code"),
-                        F.trim(F.get(parts, 1)).alias("description"))
-            .where(F.col("code").isNotNull()))
-
-
-# ---- workbooks ----------------------------------------------------------------------------
-
-SHEET_SCHEMA = "path string, row_no int, cells array<string>, error string"
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
-
-
-def _column_index(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref or "A").group(0)
-    idx = 0
-    for ch in letters:
-        idx = idx * 26 + (ord(ch) - 64)
-    return idx - 1
-
-
-def _read_first_sheet(path: str, content: bytes) -> list[dict]:
-    """All rows of a workbook's first sheet as text cells (shared and inline strings)."""
-    try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
-        names = set(zf.namelist())
-        sheets = sorted(n for n in names if re.match(r"xl/worksheets/sheet\d+\.xml$", n))
-        if not sheets:
-            return [{"path": path, "row_no": None, "cells": None, "error": "no_sheet"}]
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in names:
-            root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-            for si in root.findall("m:si", _NS):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
-        root = ET.fromstring(zf.read(sheets[0]))
-    except (zipfile.BadZipFile, ET.ParseError, KeyError, ValueError, OSError):
-        return [{"path": path, "row_no": None, "cells": None, "error": "not_workbook"}]
-    out = []
-    for row in root.iter(f"{{{_NS['m']}}}row"):
-        cells: dict[int, str] = {}
-        for c in row.findall("m:c", _NS):
-            kind = c.get("t")
-            if kind == "inlineStr":
-                text = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
-            else:
-                v = c.find("m:v", _NS)
-                text = v.text if v is not None else None
-                if kind == "s" and text is not None:
-                    text = shared[int(text)]
-            cells[_column_index(c.get("r"))] = text
-        width = max(cells) + 1 if cells else 0
-        out.append({"path": path, "row_no": int(row.get("r", len(out) + 1)),
-                    "cells": [cells.get(i) for i in range(width)], "error": None})
-    return out
-
-
-def _sheet_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        for p, c in zip(pdf["path"], pdf["content"]):
-            rows = _read_first_sheet(p, bytes(c) if c is not None else b"")
-            yield pd.DataFrame(rows, columns=["path", "row_no", "cells", "error"])
-
-
-def workbook_rows(raw: DataFrame, fragment: str = "") -> DataFrame:
-    """First-sheet rows of ``.xlsx`` payloads (all text), one workbook per task call."""
-    books = raw.where(_ends_with(F.col("path"), ".xlsx") & F.col("path").contains(fragment))
-    return books.select("path", "content").mapInPandas(_sheet_batches, SHEET_SCHEMA)
-
-
-def drop_footnotes(df: DataFrame, first: Column) -> DataFrame:
-    """Drop rows whose first cell is NULL or starts with ``Source`` or ``Notes`` (case-sensitive)."""
-    return df.where(first.isNotNull() & ~first.startswith("Source") & ~first.startswith("Notes"))
-
-
-def delineation_table(raw: DataFrame, header_row: int = 3) -> DataFrame:
-    """Metro-to-county delineation rows of the newest readable release, all text.
-
-    The release year is the first four-digit run of the file name; of the
-    workbooks that can be read, only the newest release is kept. The header is
-    the ``header_row``-th row of the first sheet; each later row becomes a map
-    from header name to cell text, footnote rows dropped. Workbooks that cannot
-    be read are reported with their error and no rows.
-    """
-    rows = workbook_rows(raw, "delineation").withColumn(
-        "release", F.regexp_extract("path", r"(\d{4})", 1).try_cast("int"))
-    readable = rows.where(F.col("error").isNull())
-    newest = readable.agg(F.max("release")).scalar()
-    heads = (readable.where(F.col("row_no") == header_row)
-             .select("path", F.transform("cells", lambda c: F.trim(c)).alias("_h")))
-    body = (readable.where((F.col("release") == newest) & (F.col("row_no") > header_row))
-            .join(heads, "path"))
-    n = F.least(F.size("_h"), F.size("cells"))
-    fields = F.map_from_arrays(F.slice("_h", 1, n), F.slice("cells", 1, n))
-    kept = drop_footnotes(body, F.get("cells", 0)).select(
-        "path", "release", "row_no", fields.alias("fields"), F.lit(None).cast("string").alias("error"))
-    failed = (rows.where(F.col("error").isNotNull())
-              .select("path", "release", "row_no", F.lit(None).cast("map<string,string>").alias("fields"),
-                      "error"))
-    return kept.unionByName(failed)

@@ -5,6 +5,7 @@ import hashlib
 import io
 import zipfile
 
+from skyfare.plans import filings
 from skyfare.sources import files
 
 SCHEMA = ("path string, content binary, fetched_at timestamp, "
@@ -70,31 +71,14 @@ def test_archive_members_and_headers(spark):
     assert heads == [("one.zip", 0, "A"), ("one.zip", 1, "B"), ("one.zip", 2, "C"), ("two.zip", 0, "H")]
 
 
-def test_bind_by_header_handles_reordered_columns(spark):
-    rows = [
-        ("a.zip", zip_bytes([("a.csv", "DEST,ORIGIN,YEAR\nDFW,MCO,2019\n")])),
-        ("b.zip", zip_bytes([("b.csv", "YEAR,ORIGIN,DEST\n2020,DEN,NA\n")])),
-    ]
-    raw = spark.createDataFrame(rows, "path string, content binary")
-    got = sorted(tuple(r) for r in files.bind_by_header(files.archive_lines(raw), ["ORIGIN", "DEST", "YEAR"])
-                 .select("ORIGIN", "DEST", "YEAR").collect())
-    assert got == [("DEN", None, "2020"), ("MCO", "DFW", "2019")]
-
-
 def test_aircraft_lookup_comma_or_tab(spark):
-    rows = [("lookups/aircraft_types.tsv", b"Code\tDescription\n612\tNarrowbody A\nxx\tbad\n"),
-            ("lookups/aircraft_more.csv", b"Code,Description\r\n700, Regional jet, long\r\n")]
+    # Made-up lookups: one by tabs, one by commas with a quoted field and a third column.
+    rows = [("lookups/aircraft_types.tsv", b"Code\tDescription\n612\tNarrowbody A\nxx\todd\n"),
+            ("lookups/aircraft_more.csv", b'Code,Description,Since\r\n0700,"Regional jet, long",1999\r\n'),
+            ("lookups/airports.csv", b"Code,Description\n1,2\n")]
     raw = spark.createDataFrame(rows, "path string, content binary")
-    got = sorted((r["code"], r["description"]) for r in files.aircraft_type_lookup(raw).collect())
-    assert got == [(612, "Narrowbody A"), (700, "Regional jet, long")]
-
-
-def test_bind_by_header_picks_the_delimiter(spark):
-    rows = [("t.zip", zip_bytes([("t.csv", "YEAR\tDEST\n2021\tSEA\n")]))]
-    raw = spark.createDataFrame(rows, "path string, content binary")
-    got = [tuple(r) for r in files.bind_by_header(files.archive_lines(raw), ["DEST", "YEAR"])
-           .select("DEST", "YEAR").collect()]
-    assert got == [("SEA", "2021")]
+    got = {(r["code"], r["aircraft_type"], r["description"], tuple(r["more"].items())) for r in filings.land_aircraft_lookup(raw).collect()}
+    assert got == {("612", 612, "Narrowbody A", ()), ("xx", None, "odd", ()), ("0700", 700, "Regional jet, long", (("SINCE", "1999"),))}
 
 
 def test_damaged_member_is_reported_and_others_load(spark):
@@ -105,4 +89,8 @@ def test_damaged_member_is_reported_and_others_load(spark):
     raw = spark.createDataFrame([("bad.zip", damaged), ("good.zip", whole)], "path string, content binary")
     got = {r["path"]: (r["member"], r["n_rows"], r["error"]) for r in files.archive_members(raw).collect()}
     assert got == {"bad.zip": (None, None, "not_zip"), "good.zip": ("a.csv", 50, None)}
-    assert {r["path"] for r in files.archive_lines(raw).collect()} == {"good.zip"}
+
+
+def test_blank_lines_inside_count_and_trailing_ones_do_not():
+    for text, n in (("A\n", 0), ("A", 0), ("A\n1\n\n2\n\n \n", 3), ("A\r\n1\r\n2", 2), ("A\n" + "1,2\n" * 600_000 + "\n", 600_000)):
+        assert files.count_data_lines(io.BytesIO(text.encode()))[0] == n

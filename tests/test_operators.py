@@ -90,10 +90,10 @@ def test_normalize_columns_styles(spark):
     assert normalize_columns(df, "upper").columns == ["UNIQUE CARRIER", "A/B-C "]
 
 
-def test_narrow_integer_columns(spark):
-    from skyfare.plans.landing import narrow_integer_columns
+def test_narrow_columns(spark):
+    from skyfare.plans.landing import narrow_columns
     df = spark.createDataFrame([(1, 300, 70000, None)], "a bigint, b bigint, c bigint, d bigint")
-    assert [t for _, t in narrow_integer_columns(df).dtypes] == ["tinyint", "smallint", "int", "bigint"]
+    assert [t for _, t in narrow_columns(df).dtypes] == ["tinyint", "smallint", "int", "bigint"]
 
 
 def test_cluster_settings_size_partitions():

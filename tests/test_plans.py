@@ -44,3 +44,21 @@ def test_no_cross_products(spark, sf001):
     for name in BATCH_JOBS:
         text = plan_text(getattr(jobs, name)(spark, sf001))
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, name
+
+
+def test_periods_reach_the_scan(spark, sf001):
+    from skyfare.sources.tables import read_table
+    some = read_table(spark, sf001, "fare_markets", ["year", "quarter"], periods=[2018, (2022, 1), (2022, 3)])
+    assert {tuple(r) for r in some.distinct().collect()} == {*((2018, q) for q in range(1, 5)), (2022, 1), (2022, 3)}
+    plan = some._jdf.queryExecution().toString()
+    assert "PushedFilters: [Or(" in plan or "PushedFilters: [Or" in plan
+
+
+def test_columns_narrow_without_loss(spark):
+    from skyfare.plans.landing import narrow_columns, project_renamed
+    df = spark.createDataFrame([(1, 300, 0.5, 0.1, "a"), (None, 2, float("nan"), None, "b")], "a bigint, b int, c double, d double, e string")
+    narrow = narrow_columns(df)
+    assert [t for _, t in narrow.dtypes] == ["tinyint", "smallint", "float", "double", "string"]
+    assert str(narrow.collect()[0]) == str(df.collect()[0])
+    landed = project_renamed(df, [("A", "c", "int"), ("Z", "z", "double"), ("B", "b", "bigint")])
+    assert [tuple(r) for r in landed.collect()] == [(None, None, 300), (None, None, 2)]

@@ -130,6 +130,7 @@ def test_fetches_that_replace_nothing(spark, tmp_path):
     want = [(1, 3.0, at(1)), (3, 3.0, at(6))]
     pick = lambda found: sorted((r["quarter"], r["passengers"], r["rebuilt_at"]) for r in found.collect())
     assert pick(refresh_fare_products(df, str(tmp_path / "a"))) == want
+    assert refresh_fare_products(df.where("fetch_id = 2"), str(tmp_path / "c")).count() == 0
     for k in range(1, 8):
         found = refresh_fare_products(df.where(f"fetch_id = {k}"), str(tmp_path / "b"))
     assert pick(found) == want
