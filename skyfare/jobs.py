@@ -144,7 +144,7 @@ def merger_overlap_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_entry_exit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return markets.market_entry_exit(products(spark, data_dir))
+    return markets.market_entry_exit(keyed(spark, data_dir))
 
 
 def top_markets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,30 +139,27 @@ def quarter_index(year: str = "year", quarter: str = "quarter") -> Column:
     return F.col(year).cast("int") * 4 + F.col(quarter).cast("int") - 1
 
 
-def market_entry_exit(products: DataFrame) -> DataFrame:
+def market_entry_exit(presence: DataFrame) -> DataFrame:
     """Carrier entries and exits between consecutive calendar quarters that both have data.
 
-    Presence is one row per (market, carrier, quarter). Shifting it one quarter
-    forward and full-joining on the shifted index pairs each quarter with its
-    predecessor in one shuffle. The list of quarters with data holds one row
-    per calendar quarter, so it is broadcast.
+    ``presence`` has rows for every quarter in which a carrier serves a market:
+    products, or the clean fare records they are from. A carrier's quarters in
+    a market are one short list, and each end of a stretch in it is an event.
+    The quarters that have data are one row each, so they are broadcast.
     """
-    presence = (products.select("market_id", "op_carrier", quarter_index().alias("_q"))
-                .distinct())
-    prev = presence.select("market_id", "op_carrier", (F.col("_q") + 1).alias("_q"),
-                           F.lit(True).alias("_was"))
-    cur = presence.withColumn("_is", F.lit(True))
-    periods = presence.select("_q").distinct()
-    both = periods.join(periods.select((F.col("_q") + 1).alias("_q")), "_q", "left_semi")
-    paired = cur.join(prev, ["market_id", "op_carrier", "_q"], "full")
-    events = (paired.join(F.broadcast(both), "_q", "left_semi")
-              .where(F.col("_is").isNull() | F.col("_was").isNull())
-              .select("market_id", "op_carrier",
-                      F.floor(F.col("_q") / 4).cast("smallint").alias("year"),
-                      (F.col("_q") % 4 + 1).cast("tinyint").alias("quarter"),
-                      F.when(F.col("_was").isNull(), F.lit("entry")).otherwise(F.lit("exit"))
-                      .alias("event")))
-    return events
+    rows = presence.select("market_id", "op_carrier", quarter_index().alias("_q"))
+    served = rows.groupBy("market_id", "op_carrier").agg(F.collect_set("_q").alias("_served"))
+    entered = F.transform(F.filter("_served", lambda q: ~F.array_contains("_served", q - 1)),
+                          lambda q: F.struct(q.alias("q"), F.lit("entry").alias("event")))
+    left = F.transform(F.filter("_served", lambda q: ~F.array_contains("_served", q + 1)),
+                       lambda q: F.struct((q + 1).alias("q"), F.lit("exit").alias("event")))
+    periods = rows.select("_q").distinct()
+    both = periods.join(F.broadcast(periods.select((F.col("_q") + 1).alias("_q"))), "_q", "left_semi")
+    events = served.select("market_id", "op_carrier", F.explode(F.concat(entered, left)).alias("_e"))
+    return (events.select("market_id", "op_carrier", F.col("_e.q").alias("_q"), "_e.event")
+            .join(F.broadcast(both), "_q", "left_semi")
+            .select("market_id", "op_carrier", F.floor(F.col("_q") / 4).cast("smallint").alias("year"),
+                    (F.col("_q") % 4 + 1).cast("tinyint").alias("quarter"), "event"))
 
 
 def top_markets(products: DataFrame, n: int = 20) -> DataFrame:
@@ -355,14 +352,12 @@ def market_fare_trend(keyed: DataFrame) -> DataFrame:
     ``qoq_change`` compares with the previous calendar quarter and
     ``yoy_change`` with the same quarter a year earlier; both are NULL when
     that quarter has no fares for the market. The median uses the bounded
-    window of ``weighted_lower_median``; the change columns are self-joins on
-    one row per market and quarter.
+    window of ``weighted_lower_median``; earlier quarters are looked up in a
+    window over the market's quarters, by their distance in time.
     """
     med = weighted_lower_median(keyed, MARKET_QUARTER, "fare", "passengers", out="wtd_median_fare")
-    med = med.withColumn("_q", quarter_index())
-    prev_q = med.select("market_id", (F.col("_q") + 1).alias("_q"), F.col("wtd_median_fare").alias("_pq"))
-    prev_y = med.select("market_id", (F.col("_q") + 4).alias("_q"), F.col("wtd_median_fare").alias("_py"))
-    out = med.join(prev_q, ["market_id", "_q"], "left").join(prev_y, ["market_id", "_q"], "left")
-    return out.select(*MARKET_QUARTER, "wtd_median_fare",
-                      (safe_ratio("wtd_median_fare", "_pq") - F.lit(1.0)).alias("qoq_change"),
-                      (safe_ratio("wtd_median_fare", "_py") - F.lit(1.0)).alias("yoy_change"))
+    market = Window.partitionBy("market_id").orderBy(quarter_index())
+    earlier = lambda quarters: F.max("wtd_median_fare").over(market.rangeBetween(-quarters, -quarters))
+    return med.select(*MARKET_QUARTER, "wtd_median_fare",
+                      (safe_ratio("wtd_median_fare", earlier(1)) - F.lit(1.0)).alias("qoq_change"),
+                      (safe_ratio("wtd_median_fare", earlier(4)) - F.lit(1.0)).alias("yoy_change"))
