@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyfare.llm.columns import free_name
 from skyfare.session import stored
 
 #: Rows of item hashes that every executor may hold; a larger benchmark is joined by a shuffle.
@@ -78,7 +79,11 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without those that hold a benchmark item; rows without an id or a text are kept."""
-    found = contained_items(docs, items, id_col, **options).select(F.col("doc_id").alias("_found_id")).distinct()
+    """``docs`` without those that hold a benchmark item; rows without an id or a text are kept.
+
+    Other columns may have any names.
+    """
+    name = free_name(docs, "found_id")
+    found = contained_items(docs, items, id_col, **options).select(F.col("doc_id").alias(name)).distinct()
     found = stored(found, "contaminated")
-    return docs.join(found, F.col(id_col) == F.col("_found_id"), "left_anti")
+    return docs.join(found, F.col(id_col) == F.col(name), "left_anti")

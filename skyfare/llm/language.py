@@ -26,11 +26,16 @@ WINDOW = 16
 CHUNK = 200_000
 
 
+def letter_words(text: str) -> list[str]:
+    """The lower-case words of ``text``: runs of letters, and of signs such as ``²`` only where letters are among them."""
+    return [w for w in WORDS.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))]
+
+
 def word_slots(word: str) -> list[int]:
     """Hashed slots of a lower-case word's features."""
     marked = f"<{word}>"
     parts = {"=" + word, "p" + word[:2], "p" + word[:3], "s" + word[-2:], "s" + word[-3:],
-             *(marked[k:k + 3] for k in range(min(len(marked) - 2, 8)))}
+             *(marked[k:k + 3] for k in range(len(marked) - 2))}
     return [zlib.crc32(p.encode("utf-8", "replace")) % SLOTS for p in parts]
 
 
@@ -146,7 +151,9 @@ def fit_language(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
         for b in batches:
             found = []
             for text, lang in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
-                words = WORDS.findall(text.lower())
+                words = letter_words(text)
+                if 0 < len(words) < WINDOW:  # a short text fills one window by repeating itself
+                    words = (words * WINDOW)[:WINDOW]
                 last = len(words) - WINDOW
                 for at in sorted({last * k // max(windows - 1, 1) for k in range(windows)}) if last >= 0 else []:
                     found.append((" ".join(words[at:at + WINDOW]), lang))
@@ -174,7 +181,7 @@ def label_language(docs: DataFrame, field: Field, id_col: str = "doc_id", text_c
         for b in batches:
             found, held, size = [], [], 0
             for text in b.column(1).to_pylist():
-                held.append(WORDS.findall((text or "").lower()) if field.labels else [])
+                held.append(letter_words(text or "") if field.labels else [])
                 size += len(held[-1])
                 if size >= CHUNK:
                     found += judged(field, held)

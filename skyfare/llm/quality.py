@@ -169,7 +169,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str
     known = (labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
              .select(F.col(id_col).cast("long").alias("_id"), F.col(label_col).cast("double").alias("_label"))
              .orderBy(F.xxhash64("_id"), "_id", "_label").limit(sample))
-    seen = docs.join(F.broadcast(known), F.col(id_col) == F.col("_id")).select(F.col(text_col).cast("string"), "_label")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    seen = texts.join(F.broadcast(known), F.col("id") == F.col("_id")).select("text", "_label")
 
     def each(batches):
         for b in batches:

@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyfare.llm.columns import free_name
 from skyfare.operators.graph import component_roots
 from skyfare.session import stored
 
@@ -189,10 +190,11 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` with one document of each component, the one with the smallest id.
 
     Rows that repeat an id count as one document. Rows without an id can't be
-    told apart by it and are kept.
+    told apart by it and are kept. Other columns may have any names.
     """
     found = near_duplicates(docs, id_col, text_col, width, radius)
-    extra = stored(found.where("id <> component_id").select(F.col("id").alias("_other_id")).distinct(), "near-copies")
-    kept = docs.join(extra, F.col(id_col) == F.col("_other_id"), "left_anti")
-    row = F.when(F.col(id_col).isNull(), F.monotonically_increasing_id())
-    return kept.withColumn("_row", row).dropDuplicates([id_col, "_row"]).drop("_row")
+    other, row = free_name(docs, "other_id"), free_name(docs, "row")
+    extra = stored(found.where("id <> component_id").select(F.col("id").alias(other)).distinct(), "near-copies")
+    kept = docs.join(extra, F.col(id_col) == F.col(other), "left_anti")
+    number = F.when(F.col(id_col).isNull(), F.monotonically_increasing_id())
+    return kept.withColumn(row, number).dropDuplicates([id_col, row]).drop(row)

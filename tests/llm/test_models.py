@@ -95,3 +95,11 @@ def test_neighbours_match_brute_force(spark, copies):
         right += len(set(want) & set(part.vec_id))
         assert np.allclose(part.sort_values("rank").score, cosine[part.sort_values("rank").vec_id], atol=1e-9)
     assert right >= 0.9 * 5 * len(range(0, len(vectors), 50))
+
+
+def test_number_signs_are_no_letters_and_short_texts_teach(spark):
+    docs = spark.createDataFrame([(k, t, lang) for k, (t, lang) in enumerate([("guten tag", "de"), ("good day", "en")] * 20)],
+                                 "doc_id long, text string, lang string")
+    field = language.fit_language(docs)
+    odd = spark.createDataFrame([(1, "½ ² 12"), (2, "guten tag ²"), (3, "good"), (4, "Ⅷ")], "doc_id long, text string")
+    assert {r["id"]: r["lang_pred"] for r in language.label_language(odd, field).collect()} == {1: "und", 2: "de", 3: "en", 4: "und"}
