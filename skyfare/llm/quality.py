@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyfare.llm.words import small_batches
+
 BUCKETS = 1 << 14
 SIZE = 32
 NONZERO = 2
@@ -190,7 +192,7 @@ def score_quality(docs: DataFrame, model: tuple[np.ndarray, Network], id_col: st
 
     def each(batches):
         vectors, net = shared.value
-        for b in batches:
+        for b in small_batches(batches, 1):
             score = net(pooled(b.column(1).to_pylist(), vectors))
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(score.astype(float))], ["id", "score"])
 
@@ -206,7 +208,7 @@ def keep_quality(docs: DataFrame, model: tuple[np.ndarray, Network], threshold:
 
     def each(batches):
         vectors, net = shared.value
-        for b in batches:
+        for b in small_batches(batches, at):
             yield b.filter(pa.array(net(pooled(b.column(at).to_pylist(), vectors)) >= threshold))
 
     return docs.mapInArrow(each, docs.schema)

@@ -33,6 +33,14 @@ def row_slices(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.Rec
         at = end
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: int, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """``batches`` in parts of about ``size`` bytes of text, and what was freed since the last one given back."""
+    for b in batches:
+        for part in row_slices(b, column, size):
+            yield part
+            pa.default_memory_pool().release_unused()
+
+
 class Words:
     """The words of a column of texts (null: none), one after the other.
 
