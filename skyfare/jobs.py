@@ -438,6 +438,10 @@ def merger_price_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
     return merger.merger_price_simulation(products(spark, data_dir), market_sizes(spark, data_dir))
 
 
+def merger_welfare(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merger.merger_welfare(merger_price_simulation(spark, data_dir), market_sizes(spark, data_dir))
+
+
 # ---- trips and routes ---------------------------------------------------------------------
 
 def coupons(spark: SparkSession, data_dir: str) -> DataFrame:

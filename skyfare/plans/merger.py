@@ -121,3 +121,23 @@ def merger_price_simulation(products: DataFrame, sizes: DataFrame, fare_coeffici
     return shares.join(solved, [*MARKET, "op_carrier"]).select(
         "year", "quarter", "market_id", "op_carrier", "n_connections", fare.alias("fare"), "share", cost.alias("cost"),
         after.alias("fare_post"), share_after.alias("share_post"))
+
+
+def merger_welfare(simulated: DataFrame, sizes: DataFrame, fare_coefficient: float = -0.01,
+                   merging: Sequence[str] = C.MERGING_CARRIERS) -> DataFrame:
+    """What the simulated merger costs travellers, and what it earns the merged and the other carriers.
+
+    One row per market and quarter of ``merger_price_simulation``, in dollars.
+    With logit choice, a traveller's expected benefit is the log of all weights
+    over the fare coefficient, and those add up to one over the outside good's
+    share. ``fare_change`` weighs each product's change by its share before.
+    """
+    gain = lambda own: F.sum(F.when(F.col("op_carrier").isin(list(merging)) == own, F.col("share_post") * (F.col("fare_post") - F.col("cost"))
+                                    - F.col("share") * (F.col("fare") - F.col("cost"))).otherwise(0.0))
+    markets = simulated.groupBy(*MARKET).agg(
+        (1 - F.sum("share")).alias("before"), (1 - F.sum("share_post")).alias("after"), gain(True).alias("merged"), gain(False).alias("others"),
+        (F.sum(F.col("share") * (F.col("fare_post") - F.col("fare"))) / F.sum("share")).alias("fare_change"))
+    size = F.col("market_size")
+    return markets.join(sizes.select("market_id", "year", "market_size"), ["market_id", "year"]).select(
+        "year", "quarter", "market_id", "fare_change", (size * F.log(F.col("after") / F.col("before")) / -fare_coefficient).alias("consumer_loss"),
+        (size * F.col("merged")).alias("merged_profit_change"), (size * F.col("others")).alias("rival_profit_change"))

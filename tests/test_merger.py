@@ -5,7 +5,7 @@ import math
 import numpy as np
 
 from skyfare import jobs
-from skyfare.plans.merger import equilibrium, inverse_margin, merger_price_simulation
+from skyfare.plans.merger import equilibrium, inverse_margin, merger_price_simulation, merger_welfare
 
 
 def plain_fares(products, a, merged):
@@ -64,3 +64,23 @@ def test_merged_carriers_raise_fares(spark, sf001):
     rows = jobs.merger_price_simulation(spark, sf001).collect()
     assert rows and all(r["fare_post"] >= r["fare"] - 1e-7 for r in rows)
     assert all(r["fare_post"] > r["fare"] for r in rows if r["op_carrier"] in ("UA", "AA") and r["share"] > 1e-6)
+
+
+def test_welfare_adds_up(spark):
+    # One made-up market: the travellers' loss is the area under demand while fares rise in small steps.
+    rows = [(2020, 1, "m", c, 0, s, p) for c, s, p in (("UA", 300.0, 200.0), ("AA", 100.0, 250.0), ("DL", 200.0, 300.0))]
+    products = spark.createDataFrame(rows, "year smallint, quarter tinyint, market_id string, op_carrier string, n_connections tinyint, "
+                                           "passengers double, wtd_median_fare double")
+    sizes = spark.createDataFrame([("m", 2020, 1000.0)], "market_id string, year smallint, market_size double")
+    simulated = merger_price_simulation(products, sizes)
+    r, = merger_welfare(simulated, sizes).collect()
+    cost, fares, shares = plain_fares([(c, p, s / 1000) for _, _, _, c, _, s, p in rows], -0.01, {"UA", "AA"})
+    before = np.array([p for *_, p in rows])
+    constant = np.log(np.array([0.3, 0.1, 0.2]) / 0.4) + 0.01 * before
+    steps = np.linspace(0, 1, 20_001)[:, None] * (np.array(fares) - before) + before
+    weight = np.exp(constant - 0.01 * steps)
+    demand = 1000 * weight / (1 + weight.sum(axis=1, keepdims=True))
+    loss = ((demand[1:] + demand[:-1]) / 2 * np.diff(steps, axis=0)).sum()
+    profit = 1000 * (np.array(shares) * (np.array(fares) - cost) - np.array([0.3, 0.1, 0.2]) * (before - cost))
+    assert abs(r["consumer_loss"] - loss) < 1e-3 and loss > 0
+    assert np.allclose([r["merged_profit_change"], r["rival_profit_change"]], [profit[:2].sum(), profit[2]])
