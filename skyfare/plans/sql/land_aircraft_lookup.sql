@@ -16,4 +16,4 @@ body AS (
            trim(substr(k.line, length(split_part(k.line, h.sep, 1)) + 2)) AS description
     FROM kept k JOIN heads h USING (path) WHERE k.line_no > 1
 )
-SELECT path, CAST(code AS INTEGER) AS code, description FROM body WHERE regexp_matches(code, '^\d+$')
+SELECT path, code, TRY_CAST(code AS INTEGER) AS aircraft_type, description FROM body
