@@ -1,15 +1,16 @@
 """Approximate nearest neighbours by cosine: NN-descent builds a graph, queries search it greedily.
 
-NN-descent starts from the best partners inside small random blocks. In each
-round every node's neighbours, and those it is a neighbour of, meet (a Spark
-join brings their vectors): each pair of them is a neighbour of a neighbour,
-and the best pairs replace worse edges.
+NN-descent starts from the best partners inside small blocks of near vectors.
+In each round every node's neighbours, and those it is a neighbour of, meet (a
+Spark join brings their vectors): each pair of them is a neighbour of a
+neighbour, and the best pairs replace worse edges, until few edges change.
 
 A graph spans one shard of at most about ``SHARD`` vectors, so that a search
 holds its shard in memory; every query searches every shard, in blocks. It
-starts from a sample of nodes and always expands the best node it has not
-expanded, until all of its ``beam`` best are expanded. What the shards find is
-then ranked by the exact cosine of the original vectors.
+starts from nodes that all others are linked to, so that no group of vectors is
+out of reach, and always expands the best node it has not expanded, until all of
+its ``beam`` best are expanded. What the shards find is then ranked by the exact
+cosine of the original vectors.
 
 Equal vectors are one node, so thousands of copies cost no more than one.
 """
@@ -26,8 +27,15 @@ from pyspark.sql import functions as F
 from skyfare.session import stored
 
 SHARD = 16_384
+#: Vectors of a block whose pairs are all compared at first.
 BLOCK = 64
-QUERIES = 1024
+#: Ways of cutting a shard into blocks.
+DEALS = 4
+#: Queries that one task searches a shard for, and how many of them at once.
+QUERIES = 16_384
+TOGETHER = 1024
+#: The graph is done when a round replaces a smaller share of its edges.
+CHANGED = 0.01
 
 
 def _unit(vectors: list) -> np.ndarray:
@@ -41,78 +49,119 @@ def _best(rows: DataFrame, node: str, most: int) -> DataFrame:
     return rows.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= most).drop("_rank")
 
 
-def _local_join(rows: DataFrame, keys: list[str], most: int) -> DataFrame:
-    """``(node, other, sim)``: each node's ``most`` best partners among the rows that share ``keys``.
+def _partners(ids: np.ndarray, half: list[bytes], most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Node, other and similarity of each row's ``most`` best partners among the others."""
+    v = np.frombuffer(b"".join(half), dtype=np.float16).reshape(len(ids), -1).astype(np.float32)
+    sim = v @ v.T
+    sim[ids[:, None] == ids] = -2
+    k = min(most, len(ids) - 1)
+    near = np.argpartition(-sim, k - 1, axis=1)[:, :k]
+    return np.repeat(ids, k), ids[near].ravel(), np.take_along_axis(sim, near, axis=1).ravel()
 
-    ``rows`` holds the keys, node and unit vector as half-precision bytes.
-    """
+
+def _edges(parts: list) -> pa.RecordBatch:
+    columns = [np.concatenate([p[k] for p in parts]) if parts else np.array([]) for k in range(3)]
+    types = [pa.int64(), pa.int64(), pa.float32()]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["node", "other", "sim"])
+
+
+def near_blocks(vectors: np.ndarray, rng: np.random.Generator) -> list[np.ndarray]:
+    """Positions of ``vectors`` in blocks of at most ``BLOCK``, halved again and again between two of their own."""
+    blocks, rest = [], [np.arange(len(vectors))]
+    while rest:
+        part = rest.pop()
+        if len(part) <= BLOCK:
+            blocks.append(part)
+            continue
+        a, b = rng.choice(part, 2, replace=False)
+        part = part[np.argsort(vectors[part] @ (vectors[a] - vectors[b]), kind="stable")]
+        rest += [part[:len(part) // 2], part[len(part) // 2:]]
+    return blocks
+
+
+def _first_edges(nodes: DataFrame, most: int) -> DataFrame:
+    """``(node, other, sim)``: each node's best partners within its blocks."""
+    def each(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("node")
+        ids, half = shard["node"].to_numpy(), np.array(shard["half"].to_pylist(), dtype=object)
+        v = np.frombuffer(b"".join(half), dtype=np.float16).reshape(len(ids), -1).astype(np.float32)
+        rng = np.random.default_rng(len(ids))
+        found = [_partners(ids[part], half[part], most) for _ in range(DEALS) for part in near_blocks(v, rng) if len(part) > 1]
+        return pa.Table.from_batches([_edges(found)])
+
+    found = nodes.select("shard", "node", "half").groupBy("shard").applyInArrow(each, "node long, other long, sim float")
+    return found.groupBy("node", "other").agg(F.max("sim").alias("sim"))
+
+
+def _local_join(rows: DataFrame, most: int) -> DataFrame:
+    """``(node, other, sim)``: each node's ``most`` best partners among the rows that share its ``pivot``."""
     def each(batches):
         held = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
         out, size = [], 0
-        for _, group in groupby(held, key=lambda r: r[:-2]):
-            group = list(group)
-            if len(group) > 1:
-                ids = np.array([r[-2] for r in group])
-                v = np.frombuffer(b"".join(r[-1] for r in group), dtype=np.float16).reshape(len(group), -1).astype(np.float32)
-                sim = np.einsum("ik,jk->ij", v, v)
-                sim[ids[:, None] == ids] = -2
-                k = min(most, len(ids) - 1)
-                near = np.argpartition(-sim, k - 1, axis=1)[:, :k]
-                out.append((np.repeat(ids, k), ids[near].ravel(), np.take_along_axis(sim, near, axis=1).ravel()))
-                size += len(ids) * k
+        for _, group in groupby(held, key=lambda r: r[0]):
+            _, ids, half = zip(*group)
+            if len(ids) > 1:
+                out.append(_partners(np.array(ids), half, most))
+                size += len(out[-1][0])
             if size > 100_000:
-                yield batch(out)
+                yield _edges(out)
                 out, size = [], 0
-        yield batch(out)
+        yield _edges(out)
 
-    def batch(parts):
-        columns = [np.concatenate([p[k] for p in parts]) if parts else np.array([]) for k in range(3)]
-        types = [pa.int64(), pa.int64(), pa.float32()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["node", "other", "sim"])
+    return (rows.select("pivot", "node", "half").repartition("pivot").sortWithinPartitions("pivot", "node")
+            .mapInArrow(each, "node long, other long, sim float"))
 
-    return (rows.select(*keys, "node", "unit").repartition(*keys).sortWithinPartitions(*keys, "node")
-            .mapInArrow(each, "node long, other long, sim float").where("sim > -2"))
 
+def neighbour_graph(nodes: DataFrame, degree: int = 20) -> DataFrame:
+    """``(node, other, sim)``, the ``degree`` best edges found per node by NN-descent.
 
-def neighbour_graph(nodes: DataFrame, degree: int = 20, rounds: int = 3) -> DataFrame:
-    """``(node, other, sim)``, the ``degree`` best edges found per node after ``rounds`` of NN-descent.
-
-    ``nodes`` holds shard, node and unit; edges stay inside a shard.
+    ``nodes`` holds shard, node and the unit vector as half-precision bytes; edges stay inside a shard.
     """
-    # Several ways of dealing out the blocks: within one alone, no neighbour would lead out of its block.
-    blocks = (nodes.select("*", F.explode(F.array(*map(F.lit, range(4)))).alias("deal"))
-              .withColumn("block", F.pmod(F.xxhash64("node", "deal"), F.lit(SHARD // BLOCK))))
-    start = _local_join(blocks, ["shard", "deal", "block"], degree).groupBy("node", "other").agg(F.max("sim").alias("sim"))
-    graph = stored(_best(start, "node", degree), "neighbours")
-    for _ in range(rounds):
+    graph = stored(_best(_first_edges(nodes, degree), "node", degree), "neighbours")
+    changed = 1.0
+    while changed > CHANGED:
         # Nodes that very many others point to take part with a sample of those.
         back = graph.select(F.col("other").alias("pivot"), "node", F.xxhash64("node", "other").alias("_o"))
         back = (back.withColumn("_rank", F.row_number().over(Window.partitionBy("pivot").orderBy("_o")))
                 .where(F.col("_rank") <= degree).select("pivot", "node"))
         meet = graph.select(F.col("node").alias("pivot"), F.col("other").alias("node")).union(back).distinct()
-        found = _local_join(meet.join(nodes.select("node", "unit"), "node"), ["pivot"], 8)
-        both = graph.unionByName(found).groupBy("node", "other").agg(F.max("sim").alias("sim"))
+        found = _local_join(meet.join(nodes.select("node", "half"), "node"), 8).withColumn("new", F.lit(1))
+        both = (graph.select("node", "other", "sim", F.lit(0).alias("new")).unionByName(found)
+                .groupBy("node", "other").agg(F.max("sim").alias("sim"), F.min("new").alias("new")))
         graph = stored(_best(both, "node", degree), "neighbours")
-    return graph
+        changed = graph.agg(F.avg("new")).first()[0] or 0.0
+    return graph.select("node", "other", "sim")
+
+
+def entry_nodes(edges: np.ndarray) -> np.ndarray:
+    """Positions of nodes such that every other node is linked from one of them; ``edges`` is padded with -1."""
+    reached = np.zeros(len(edges) + 1, dtype=bool)  # the last place takes the padding
+    chosen = []
+    for node in np.random.default_rng(5).permutation(len(edges)).tolist():
+        if not reached[node]:
+            chosen.append(node)
+            reached[node] = True
+            reached[edges[node]] = True
+    return np.array(chosen, dtype=np.int64)
 
 
-def greedy_search(queries: np.ndarray, vectors: np.ndarray, edges: np.ndarray, most: int,
+def greedy_search(queries: np.ndarray, vectors: np.ndarray, edges: np.ndarray, start: np.ndarray, most: int,
                   beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and similarities of the ``most`` best ``vectors`` found for each query.
+    """Positions and similarities of the ``most`` best ``vectors`` found for each query; -3 where there are no more.
 
-    ``edges`` is (vectors, degree), padded with -1.
+    ``edges`` is (vectors + 1, degree), padded with -1 and ending in a row of padding. All
+    nodes in ``start`` are compared with each query; the search goes on from the best of them.
     """
     n, count = len(vectors), len(queries)
-    beam = min(beam, n)
-    start = np.random.default_rng(5).permutation(n)[:beam]
     rows = np.arange(count)[:, None]
-    pool = np.tile(start, (count, 1))
     sim = queries @ vectors[start].T
+    best = np.argpartition(-sim, min(beam, len(start)) - 1, axis=1)[:, :beam]
+    pool, sim = start[best], np.take_along_axis(sim, best, axis=1)
     seen = np.zeros((count, n + 1), dtype=bool)
     seen[:, start] = seen[:, n] = True
     open_ = np.ones_like(pool, dtype=bool)
     while open_.any():
-        best = np.argpartition(-np.where(open_, sim, -3), min(3, beam - 1), axis=1)[:, :4]  # a few expansions at once
+        best = np.argpartition(-np.where(open_, sim, -3), min(4, pool.shape[1]) - 1, axis=1)[:, :4]  # a few expansions at once
         expand = np.where(np.take_along_axis(open_, best, axis=1), np.take_along_axis(pool, best, axis=1), n)
         np.put_along_axis(open_, best, False, axis=1)
         near = np.sort(edges[expand].reshape(count, -1), axis=1)
@@ -125,7 +174,7 @@ def greedy_search(queries: np.ndarray, vectors: np.ndarray, edges: np.ndarray, m
         new_sim[q, k] = np.einsum("ij,ij->i", queries[q], vectors[near[q, k]])
         pool, sim = np.concatenate([pool, near], axis=1), np.concatenate([sim, new_sim], axis=1)
         open_ = np.concatenate([open_, fresh], axis=1)
-        keep = np.argpartition(-sim, beam - 1, axis=1)[:, :beam]
+        keep = np.argpartition(-sim, min(beam, pool.shape[1]) - 1, axis=1)[:, :beam]
         pool, sim, open_ = (np.take_along_axis(x, keep, axis=1) for x in (pool, sim, open_))
     order = np.argsort(-sim, axis=1, kind="stable")[:, :most]
     return np.take_along_axis(pool, order, axis=1), np.take_along_axis(sim, order, axis=1)
@@ -146,6 +195,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, id_col: str = "vec_id", vec
                                                               is_query.alias("q"))
               .withColumn("length", length).where("length > 0 and length < double('Infinity') and not isnan(length)"))
     usable = stored(usable.dropDuplicates(["id"]).withColumn("h", F.xxhash64("v")), "vectors")
+    checked = 4 * most + 2
     copies = Window.partitionBy("h", "v").orderBy("id")
     # One more copy than are asked for, as a query may be one of them.
     copies = (usable.select("h", "v", "id", F.row_number().over(copies).alias("_rank")).where(F.col("_rank") <= most + 1)
@@ -153,14 +203,14 @@ def nearest_neighbours(vectors: DataFrame, is_query, id_col: str = "vec_id", vec
     copies = stored(copies, "distinct-vectors")
     shards = -(-max(copies.count(), 1) // SHARD)
 
-    def halves(batches):
+    def units(batches):
         for b in batches:
-            unit = _unit(b.column(2).to_pylist()).astype(np.float16) if b.num_rows else []
-            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array([u.tobytes() for u in unit], pa.binary())],
-                                             ["shard", "node", "unit"])
+            unit = _unit(b.column(2).to_pylist()) if b.num_rows else np.zeros((0, 0))
+            columns = [pa.array([u.tobytes() for u in unit.astype(t)], pa.binary()) for t in (np.float16, np.float32)]
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), *columns], ["shard", "node", "half", "unit"])
 
     shard = F.pmod(F.xxhash64("node"), F.lit(shards)).alias("shard")
-    nodes = stored(copies.select(shard, "node", "v").mapInArrow(halves, "shard long, node long, unit binary"), "units")
+    nodes = stored(copies.select(shard, "node", "v").mapInArrow(units, "shard long, node long, half binary, unit binary"), "units")
     graph = neighbour_graph(nodes, degree)
     # Searches also follow edges backwards, as far as the other end keeps them among its best.
     links = graph.unionByName(graph.select(F.col("other").alias("node"), F.col("node").alias("other"), "sim"))
@@ -179,19 +229,24 @@ def nearest_neighbours(vectors: DataFrame, is_query, id_col: str = "vec_id", vec
         if left.num_rows and right.num_rows:
             ids = left["node"].to_numpy()
             place = {i: k for k, i in enumerate(ids.tolist())}
-            unit = np.frombuffer(b"".join(left["unit"].to_pylist()), dtype=np.float16).reshape(len(ids), -1)
+            unit = np.frombuffer(b"".join(left["unit"].to_pylist()), dtype=np.float32).reshape(len(ids), -1)
             edges = np.full((len(ids) + 1, 2 * degree), -1)
             for k, others in enumerate(left["others"].to_pylist()):
                 edges[k, :len(others or [])] = [place[o] for o in others or []]
-            queries = _unit(right["v"].to_pylist()).astype(np.float32)
-            near, sim = greedy_search(queries, unit.astype(np.float32), edges, 2 * most + 2, beam)
-            found = [np.repeat(right["id"].to_numpy(), near.shape[1]), ids[near].ravel(), sim.ravel()]
+            start = entry_nodes(edges[:-1])
+            parts = []
+            for at in range(0, right.num_rows, TOGETHER):
+                some = right.slice(at, TOGETHER)
+                near, sim = greedy_search(_unit(some["v"].to_pylist()).astype(np.float32), unit, edges, start, checked, beam)
+                asked, place = np.nonzero(sim > -3)
+                parts.append((some["id"].to_numpy()[asked], ids[near[asked, place]], sim[asked, place]))
+            found = [np.concatenate(c) for c in zip(*parts)]
         return pa.table([pa.array(found[0], pa.int64()), pa.array(found[1], pa.int64()), pa.array(found[2], pa.float32())],
                         ["id", "other", "sim"])
 
     near = (index.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
             .applyInArrow(search, "id long, other long, sim float"))
-    near = _best(near, "id", 2 * most + 2).select(F.col("id").alias("query_id"), F.col("other").alias("node"))
+    near = _best(near, "id", checked).select(F.col("id").alias("query_id"), F.col("other").alias("node"))
     size = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
     asked = usable.where("q").select(F.col("id").alias("query_id"), F.col("v").alias("qv"), F.col("length").alias("_ql"))
     dot = F.aggregate(F.zip_with("v", "qv", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)

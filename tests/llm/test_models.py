@@ -1,6 +1,7 @@
 """Learned operators: held-out accuracy on the tables, defined answers for odd rows."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,6 +98,27 @@ def test_neighbours_match_brute_force(spark, copies):
     assert right >= 0.9 * 5 * len(range(0, len(vectors), 50))
 
 
+def test_neighbours_in_many_groups_of_near_copies(spark):
+    """Each group is an island of the graph, and there are more of them than a search keeps nodes."""
+    rng = np.random.default_rng(8)
+    groups = rng.normal(size=(400, 1, 32)) + 0.01 * rng.normal(size=(400, 40, 32))
+    vectors = groups.reshape(-1, 32)[rng.permutation(16_000)]
+    df = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}))
+    found = neighbours.nearest_neighbours(df, F.col("vec_id") % 200 == 0).toPandas()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    right = 0
+    for query, part in found.groupby("query_id"):
+        cosine = unit @ unit[query]
+        cosine[query] = -2
+        right += len(set(np.argsort(-cosine)[:5]) & set(part.vec_id))
+    assert right >= 0.95 * 5 * 80
+
+
+def test_neighbours_of_none(spark):
+    none = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    assert neighbours.nearest_neighbours(none, F.col("vec_id") % 50 == 0).count() == 0
+
+
 def test_number_signs_are_no_letters_and_short_texts_teach(spark):
     docs = spark.createDataFrame([(k, t, lang) for k, (t, lang) in enumerate([("guten tag", "de"), ("good day", "en")] * 20)],
                                  "doc_id long, text string, lang string")
