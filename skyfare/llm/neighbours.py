@@ -30,12 +30,12 @@ SHARD = 16_384
 #: Vectors of a block whose pairs are all compared at first.
 BLOCK = 64
 #: Ways of cutting a shard into blocks.
-DEALS = 4
+DEALS = 24
 #: Queries that one task searches a shard for, and how many of them at once.
 QUERIES = 16_384
 TOGETHER = 1024
 #: The graph is done when a round replaces a smaller share of its edges.
-CHANGED = 0.01
+CHANGED = 0.1
 
 
 def _unit(vectors: list) -> np.ndarray:
@@ -79,18 +79,40 @@ def near_blocks(vectors: np.ndarray, rng: np.random.Generator) -> list[np.ndarra
     return blocks
 
 
+def block_partners(vectors: np.ndarray, most: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and similarities of each vector's ``most`` best partners in ``DEALS`` cuts into blocks; -2 where there are less."""
+    n = len(vectors)
+    other, sim = np.full((n, most), -1), np.full((n, most), -2, dtype=np.float32)
+    for _ in range(DEALS):
+        met, near = np.full((n, most), -1), np.full((n, most), -2, dtype=np.float32)
+        for part in near_blocks(vectors, rng):
+            k = min(most, len(part) - 1)
+            if k:
+                alike = vectors[part] @ vectors[part].T
+                np.fill_diagonal(alike, -2)
+                best = np.argpartition(-alike, k - 1, axis=1)[:, :k]
+                met[part, :k], near[part, :k] = part[best], np.take_along_axis(alike, best, axis=1)
+        other, sim = np.concatenate([other, met], axis=1), np.concatenate([sim, near], axis=1)
+        order = np.argsort(other, axis=1)
+        other, sim = np.take_along_axis(other, order, axis=1), np.take_along_axis(sim, order, axis=1)
+        sim[:, 1:][other[:, 1:] == other[:, :-1]] = -2
+        best = np.argpartition(-sim, most - 1, axis=1)[:, :most]
+        other, sim = np.take_along_axis(other, best, axis=1), np.take_along_axis(sim, best, axis=1)
+    return other, sim
+
+
 def _first_edges(nodes: DataFrame, most: int) -> DataFrame:
     """``(node, other, sim)``: each node's best partners within its blocks."""
     def each(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("node")
-        ids, half = shard["node"].to_numpy(), np.array(shard["half"].to_pylist(), dtype=object)
-        v = np.frombuffer(b"".join(half), dtype=np.float16).reshape(len(ids), -1).astype(np.float32)
-        rng = np.random.default_rng(len(ids))
-        found = [_partners(ids[part], half[part], most) for _ in range(DEALS) for part in near_blocks(v, rng) if len(part) > 1]
-        return pa.Table.from_batches([_edges(found)])
+        ids = shard["node"].to_numpy()
+        v = np.frombuffer(b"".join(shard["half"].to_pylist()), dtype=np.float16).reshape(len(ids), -1).astype(np.float32)
+        other, sim = block_partners(v, most, np.random.default_rng(5))
+        node, place = np.nonzero(sim > -2)
+        return pa.Table.from_batches([_edges([(ids[node], ids[other[node, place]], sim[node, place])])])
 
-    found = nodes.select("shard", "node", "half").groupBy("shard").applyInArrow(each, "node long, other long, sim float")
-    return found.groupBy("node", "other").agg(F.max("sim").alias("sim"))
+    return (nodes.select("shard", "node", "half").groupBy("shard")
+            .applyInArrow(each, "node long, other long, sim float"))
 
 
 def _local_join(rows: DataFrame, most: int) -> DataFrame:
@@ -117,7 +139,7 @@ def neighbour_graph(nodes: DataFrame, degree: int = 20) -> DataFrame:
 
     ``nodes`` holds shard, node and the unit vector as half-precision bytes; edges stay inside a shard.
     """
-    graph = stored(_best(_first_edges(nodes, degree), "node", degree), "neighbours")
+    graph = stored(_first_edges(nodes, degree), "neighbours")
     changed = 1.0
     while changed > CHANGED:
         # Nodes that very many others point to take part with a sample of those.
