@@ -1,12 +1,13 @@
 """Benchmark items inside documents, found by size-partitioned MinHash containment search.
 
-An item's MinHash sketch is its smallest shingle hashes. A document that holds
+An item's MinHash sketch is its smallest shingle hashes, those that the fewest
+items share first: a passage that many items quote tells little. A document that holds
 the share ``containment`` of an item's n shingles lacks at most
 ``(1 - containment) * n`` of them, so it must hold one of the sketch's hashes
 if the sketch is one longer than that. Items are partitioned by size (powers of
 two), and a partition's sketches have the length that its largest size needs:
 the search misses nothing. A document of any length is probed with all of its
-shingles; what is found is then verified by counting the shingles themselves.
+shingles; each pair that is found is then verified by counting the shingles themselves.
 
 Everything is DataFrame expressions; no document is compared with an item it
 shares no sketch hash with.
@@ -24,9 +25,17 @@ from skyfare.session import stored
 BROADCAST_ROWS = 1_000_000
 
 
+#: A character of a script that puts no spaces between words.
+SPACELESS = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+
+
 def word_array(text: Column) -> Column:
-    """Lower-case words: runs of letters and digits, whatever stands between them."""
-    return F.array_remove(F.split(F.lower(text.cast("string")), r"[^\p{L}\p{N}]+"), "")
+    """Lower-case words: runs of letters and digits, whatever stands between them.
+
+    A character of a script without spaces is a word of its own.
+    """
+    spaced = F.regexp_replace(F.lower(text.cast("string")), SPACELESS, " $1 ")
+    return F.array_remove(F.split(spaced, r"[^\p{L}\p{N}]+"), "")
 
 
 def _shingles(words: str, width: int, join) -> Column:
@@ -55,24 +64,28 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     spaced = lambda *w: F.concat_ws(" ", *w)
     known = known.select("item_id", F.explode(_shingles("words", width, spaced)).alias("shingle")).distinct()
     sizes = known.groupBy("item_id").agg(F.count(F.lit(1)).alias("item_shingles"))
-    known = stored(known.join(sizes, "item_id"), "benchmark-shingles")
+    shared = known.groupBy("shingle").agg(F.count(F.lit(1)).alias("items"))
+    known = stored(known.join(sizes, "item_id").join(shared, "shingle"), "benchmark-shingles")
 
     # The sketch length of an item's size partition: the shingles its largest item may lack, and one more.
     largest = F.pow(F.lit(2), F.ceil(F.log2("item_shingles")))
     length = F.floor(largest * (1 - containment) + 1e-9).cast("int") + 1
-    sketches = (known.select("item_id", "item_shingles", F.split("shingle", " ").alias("w"))
-                .select("item_id", "item_shingles", F.xxhash64(*(F.col("w")[k] for k in range(width))).alias("h"))
-                .groupBy("item_id", "item_shingles").agg(F.array_sort(F.collect_set("h")).alias("hashes"))
-                .select(F.explode(F.slice("hashes", F.lit(1), length)).alias("h")).distinct())
+    sketches = (known.select("item_id", "item_shingles", "items", F.split("shingle", " ").alias("w"))
+                .select("item_id", "item_shingles", "items", F.xxhash64(*(F.col("w")[k] for k in range(width))).alias("h"))
+                .groupBy("item_id", "item_shingles").agg(F.array_sort(F.collect_set(F.struct("items", "h"))).alias("hashes"))
+                .select("item_id", F.explode(F.slice("hashes", F.lit(1), length)).alias("s")).select("item_id", "s.h"))
     sketches = _small(stored(sketches, "benchmark-sketches"))
     found = (texts.select("doc_id", F.explode(_shingles("words", width, F.xxhash64)).alias("h"))
-             .join(sketches, "h", "left_semi").select("doc_id").distinct())
+             .join(sketches, "h").select("doc_id", "item_id").distinct())
     found = stored(found, "benchmark-candidates")
 
-    held = (texts.join(found, "doc_id", "left_semi")
+    # Both sides by document and shingle: a document meets only the items it was found with.
+    wanted = found.join(_small(known.select("item_id", "shingle", "item_shingles")), "item_id")
+    held = (texts.join(found.select("doc_id").distinct(), "doc_id", "left_semi")
             .select("doc_id", F.explode(F.array_distinct(_shingles("words", width, spaced))).alias("shingle"))
-            .join(_small(known), "shingle").groupBy("doc_id", "item_id", "item_shingles")
-            .agg(F.countDistinct("shingle").alias("shared_shingles")))
+            .join(_small(known.select("shingle").distinct()), "shingle", "left_semi").distinct()
+            .join(wanted, ["doc_id", "shingle"]).groupBy("doc_id", "item_id", "item_shingles")
+            .agg(F.count(F.lit(1)).alias("shared_shingles")))
     return (held.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
             .where(F.col("containment") >= containment)
             .select("doc_id", "item_id", "shared_shingles", "item_shingles", "containment"))

@@ -31,6 +31,22 @@ def test_finds_what_brute_force_finds(spark):
     assert kept == {d for d, _ in docs} - {d for d, _ in want}
 
 
+def test_items_that_quote_one_passage(spark):
+    """A document that quotes it too holds none of them, unless it has the rest as well."""
+    passage = " ".join(f"common{k}" for k in range(12))
+    own = lambda k: " ".join(f"own{k}x{i}" for i in range(20))
+    items = spark.createDataFrame([(k, f"{passage} {own(k)}") for k in range(60)], "item_id long, text string")
+    docs = [(k, f"before {passage} after") for k in range(40)] + [(100, f"so {passage} {own(7)} it ends")]
+    found = decontaminate.contained_items(spark.createDataFrame(docs, "doc_id long, text string"), items)
+    assert [(r["doc_id"], r["item_id"]) for r in found.collect()] == [(100, 7)]
+
+
+def test_script_without_spaces(spark):
+    items = spark.createDataFrame([(1, "今天天气很好我们去公园")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "他说今天天气很好我们去公园散步"), (2, "今天我们在家")], "doc_id long, text string")
+    assert [r["doc_id"] for r in decontaminate.contained_items(docs, items).collect()] == [1]
+
+
 def test_odd_rows(spark, odd_docs):
     items = spark.createDataFrame([(1, "beta gamma delta epsilon zeta eta", "x")], "item_id long, text string, doc_id string")
     assert {r["doc_id"] for r in decontaminate.contained_items(odd_docs, items).collect()} == {1, 2}
