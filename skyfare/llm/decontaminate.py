@@ -25,8 +25,8 @@ from skyfare.session import stored
 BROADCAST_ROWS = 1_000_000
 
 
-#: A character of a script that puts no spaces between words.
-SPACELESS = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+#: Characters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Chinese and Japanese.
+SPACELESS = r"([฀-໿က-႟ក-៿⺀-鿿豈-﫿\x{20000}-\x{3FFFF}])"
 
 
 def word_array(text: Column) -> Column:
