@@ -26,7 +26,7 @@ BROADCAST_ROWS = 1_000_000
 
 
 #: Characters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Chinese and Japanese.
-SPACELESS = r"([฀-໿က-႟ក-៿⺀-鿿豈-﫿\x{20000}-\x{3FFFF}])"
+SPACELESS = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])"
 
 
 def word_array(text: Column) -> Column:
