@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+from skyfare.llm import phrases
 from skyfare.llm.phrases import collocations, distinct_counts, phrase_counts
 
 
@@ -63,3 +64,10 @@ def test_distinct_counts_renumbers_wide_columns():
     columns = [rng.choice([0, 3, 2**40], 500) for _ in range(4)]
     found, counts = distinct_counts(columns)
     assert dict(zip(zip(*(c.tolist() for c in found)), counts.tolist())) == Counter(zip(*(c.tolist() for c in columns)))
+
+
+def test_more_text_makes_more_lists(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "LIST", 100)
+    docs = spark.createDataFrame([("one two " * 1000,), (None,)], "text string")
+    assert phrases.list_count(docs) == 80 and phrases.list_count(docs.union(docs)) == 160
+    assert {r["phrase"]: r["n"] for r in phrase_counts(docs).collect()}["one two one"] == 999
