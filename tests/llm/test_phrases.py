@@ -1,12 +1,15 @@
 """Collocations against counts of every phrase."""
 
+import random
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from skyfare.llm import phrases
 from skyfare.llm.phrases import collocations, distinct_counts, phrase_counts
+from skyfare.llm.words import Words
 
 
 def plain_collocations(rows, longest, least, absorb, top):
@@ -71,3 +74,14 @@ def test_more_text_makes_more_lists(spark, monkeypatch):
     docs = spark.createDataFrame([("one two " * 1000,), (None,)], "text string")
     assert phrases.list_count(docs) == 80 and phrases.list_count(docs.union(docs)) == 160
     assert {r["phrase"]: r["n"] for r in phrase_counts(docs).collect()}["one two one"] == 999
+
+
+def test_lists_of_phrases_are_small_and_come_back_whole():
+    rng = random.Random(3)
+    texts = pa.array([" ".join(rng.choice(["river", "stone", "cloud", "lamp", "field"]) + str(rng.randrange(30)) for _ in range(4000))])
+    lists = phrases.packed(Words(texts, phrases.KINDS), pa.array(["en"]).dictionary_encode(), 3, 4)
+    back = pa.Table.from_batches(phrases.summed(iter([lists]), 1)).to_pylist()
+    words = texts[0].as_py().split(" ")
+    want = Counter(" ".join(words[k:k + n]) for n in (1, 2, 3) for k in range(len(words) - n + 1))
+    assert {r["phrase"]: r["n"] for r in back} == want
+    assert 2 * lists.column(lists.schema.get_field_index("phrases")).nbytes < sum(len(p) + 1 for p in want)
