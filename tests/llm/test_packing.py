@@ -52,3 +52,13 @@ def test_pieces_cover_each_document_once(odd_docs):
             end += length
         assert end <= 1024
     assert packing.pack(odd_docs.limit(0)).count() == 0
+
+
+def test_new_pieces_are_not_split_again(monkeypatch):
+    """Encoding a piece in one go takes several times as long as its merges do."""
+    texts = ["Plain words, 12 of them;\n\tand it's\x1cfine \x7f ", "déjà vu: 漢字 😀 ­ ÿ"]
+    want = [ENCODER.whole(t) for t in texts]
+    with open(packing.default_vocabulary(), encoding="utf-8") as f:
+        encoder = packing.Encoder(f.read())
+    monkeypatch.setattr(encoder, "whole", None)
+    assert [encoder.ids(t) for t in texts] == want
