@@ -70,8 +70,8 @@ def fares_elsewhere(products: DataFrame) -> DataFrame:
     like = [*PERIOD, "op_carrier", "n_connections"]
     known = F.col("avg_fare").isNotNull()
     weight = F.when(known, F.col("passengers")).cast("decimal(38,0)")
-    # Exact sums, so that taking one's own part away leaves no trace of it.
-    paid = (F.col("avg_fare") * F.col("passengers")).cast("decimal(38,12)")
+    # Exact sums, so that taking one's own part away leaves no trace of it. Money has few decimals; what lies behind them is rounding.
+    paid = (F.col("avg_fare") * F.col("passengers")).cast("decimal(38,6)")
     totals = products.groupBy(*like).agg(F.count("avg_fare").alias("n"), F.sum(weight).alias("all_passengers"),
                                          F.sum(paid).alias("all_paid"))
     rest = F.col("all_passengers") - F.coalesce(weight, F.lit(0))

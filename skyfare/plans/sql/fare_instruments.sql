@@ -12,7 +12,7 @@ near AS (
     GROUP BY a.id
 ),
 far AS (
-    SELECT a.id, CAST(sum(CAST(b.avg_fare * b.passengers AS DECIMAL(38, 12))) AS DOUBLE) / sum(b.passengers) AS fare_elsewhere
+    SELECT a.id, CAST(sum(CAST(b.avg_fare * b.passengers AS DECIMAL(38, 6))) AS DOUBLE) / sum(b.passengers) AS fare_elsewhere
     FROM p a JOIN p b ON a.op_carrier = b.op_carrier AND a.n_connections = b.n_connections AND a.year = b.year
                      AND a.quarter = b.quarter AND a.market_id <> b.market_id
     WHERE b.avg_fare IS NOT NULL GROUP BY a.id
